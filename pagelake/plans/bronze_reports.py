@@ -59,6 +59,18 @@ def country_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
     return quality.spelling_variants(landed_records(spark, tables))
 
 
+# Unicode white space (the White_Space property) as an RE2 class body.
+_WHITE_SPACE = "\\t\\n\\x0B\\f\\r \\x85\\xA0\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
+
+SPELLING_VARIANTS_SQL = f"""
+WITH v AS (
+  SELECT country, lower(regexp_replace(country, '^[{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+$', '', 'g')) AS form
+  FROM landed_records WHERE country IS NOT NULL
+)
+SELECT form, list_sort(list(DISTINCT country)) AS variants, count(*) AS rows
+FROM v GROUP BY form HAVING count(DISTINCT country) >= 2"""
+
+
 def conflicting_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Ids whose complete copies disagree on country or type."""
     return quality.conflicting_duplicates(landed_records(spark, tables))

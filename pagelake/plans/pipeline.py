@@ -19,6 +19,7 @@ from pagelake.plans import jobs
 from pagelake.sources.lake import fresh_location
 from pagelake.sources.storage import FORMATS, read_page_texts, read_table, write_table
 from pagelake.sources.tables import harvest_runs, landed_records, page_responses
+from pagelake.plans.sql import SILVER, silver_of
 from pagelake.spec import BREWERIES, RECORD_COLUMNS
 
 
@@ -132,3 +133,23 @@ def scan_silver_any_format(spark: SparkSession, tables: str) -> DataFrame:
         write_table(silver.hint("rebalance", "country"), path, ("country",), fmt)
         parts.append(read_table(spark, path, BREWERIES.schema, fmt).select(F.lit(fmt).alias("format"), *RECORD_COLUMNS))
     return reduce(DataFrame.unionByName, parts)
+
+
+STAGE_COUNTS_SQL = f"""
+WITH silver AS ({SILVER})
+SELECT 'bronze_read' AS stage, count(*) AS rows FROM landed_records
+UNION ALL SELECT 'after_filter', count(*) FROM landed_records WHERE country IS NOT NULL AND brewery_type IS NOT NULL
+UNION ALL SELECT 'silver', count(*) FROM silver
+UNION ALL SELECT 'gold', count(*) FROM (SELECT DISTINCT country, brewery_type FROM silver)"""
+
+SILVER_OF_LAST_RUN_SQL = f"""
+WITH last_run AS (
+  SELECT run_id FROM harvest_runs WHERE run_id IN (SELECT run_id FROM landed_records)
+  ORDER BY scheduled_at DESC, run_id DESC LIMIT 1
+),
+src AS (SELECT * FROM landed_records WHERE run_id = (SELECT run_id FROM last_run))
+{silver_of("src")}"""
+
+SILVER_IN_EVERY_FORMAT_SQL = f"""
+WITH silver AS ({SILVER})
+SELECT f.format, silver.* FROM silver, (VALUES ('parquet'), ('orc'), ('json'), ('csv')) AS f(format)"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagelake.operators import runs as ops
 from pagelake.plans.jobs import gold_per_run_from_archive
-from pagelake.plans.sql import RECORD_LIST, silver_of
+from pagelake.plans.sql import RECORD_LIST, SURVIVOR_ORDER, silver_of
+from pagelake.spec import RECORD_COLUMNS
 from pagelake.sources.tables import harvest_runs, landed_records, page_responses
 
 # Runs in both tables, numbered in run order, with the run before each.
@@ -154,3 +155,43 @@ def gold_history_from_archive(spark: SparkSession, tables: str) -> DataFrame:
 GOLD_PER_ARCHIVED_RUN_SQL = f"""
 WITH silver AS ({silver_of("landed_records", "run_id")})
 SELECT run_id, country, brewery_type, count(*) AS count FROM silver GROUP BY run_id, country, brewery_type"""
+
+
+_VALUES = RECORD_COLUMNS[1:]
+_VALUE_STRUCT = "struct_pack(" + ", ".join(_VALUES) + ")"
+
+VERSION_STRETCHES_SQL = f"""
+WITH v AS (
+  SELECT * FROM (
+    SELECT l.*, h.scheduled_at,
+           row_number() OVER (PARTITION BY l.id, l.run_id ORDER BY {", ".join("l." + c + " NULLS LAST" for c in _VALUES)}) AS rn
+    FROM landed_records l JOIN harvest_runs h USING (run_id) WHERE l.id IS NOT NULL
+  ) WHERE rn = 1
+),
+m AS (
+  SELECT *, CASE WHEN lag({_VALUE_STRUCT}) OVER (PARTITION BY id ORDER BY scheduled_at, run_id)
+                      IS NOT DISTINCT FROM {_VALUE_STRUCT} THEN 0 ELSE 1 END AS new
+  FROM v
+),
+s AS (SELECT *, sum(new) OVER (PARTITION BY id ORDER BY scheduled_at, run_id ROWS UNBOUNDED PRECEDING) AS stretch FROM m),
+g AS (
+  SELECT id, stretch, {", ".join(f"min({c}) AS {c}" for c in _VALUES)}, min(scheduled_at) AS valid_from, count(*) AS runs
+  FROM s GROUP BY id, stretch
+)
+SELECT id, {", ".join(_VALUES)}, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY stretch) AS valid_to, runs
+FROM g"""
+
+_C = ", ".join(f"c.{v}" for v in _VALUES)
+_P = ", ".join(f"p.{v}" for v in _VALUES)
+
+SILVER_CHANGES_SQL = f"""
+WITH {_ORDERED_RUNS_SQL},
+silver AS ({silver_of("landed_records", "run_id")}),
+cur AS (SELECT s.* FROM silver s JOIN ordered o USING (run_id) WHERE o.prev_run_id IS NOT NULL AND s.id IS NOT NULL),
+prv AS (SELECT o.run_id, s.* EXCLUDE (run_id) FROM silver s JOIN ordered o ON s.run_id = o.prev_run_id WHERE s.id IS NOT NULL)
+SELECT coalesce(c.run_id, p.run_id) AS run_id,
+       CASE WHEN p.id IS NULL THEN 'insert' WHEN c.id IS NULL THEN 'delete' ELSE 'update' END AS change,
+       coalesce(c.id, p.id) AS id,
+       {", ".join(f"CASE WHEN c.id IS NOT NULL THEN c.{v} ELSE p.{v} END AS {v}" for v in _VALUES)}
+FROM cur c FULL JOIN prv p ON c.run_id = p.run_id AND c.id = p.id
+WHERE p.id IS NULL OR c.id IS NULL OR struct_pack({_C}) IS DISTINCT FROM struct_pack({_P})"""
