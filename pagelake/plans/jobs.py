@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+from contextlib import contextmanager
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -61,6 +62,35 @@ def _observed(obs: Observation) -> dict[str, int]:
     return {k: int(v or 0) for k, v in obs.get.items()}
 
 
+# Optimizer rules that replace a plan over empty input by an empty relation,
+# dropping the nodes that collect observed metrics with it.
+_EMPTY_RELATION_RULES = {
+    "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation",
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
+}
+
+
+@contextmanager
+def counted_write(spark: SparkSession):
+    """Keeps observed row counts available when a stage's input is empty.
+
+    The rules are excluded only while the block runs; the session's settings
+    are restored afterwards.
+    """
+    saved = {key: spark.conf.get(key, None) for key in _EMPTY_RELATION_RULES}
+    try:
+        for key, rule in _EMPTY_RELATION_RULES.items():
+            current = saved[key]
+            spark.conf.set(key, f"{current},{rule}" if current else rule)
+        yield
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -87,8 +117,9 @@ def ingest(
     pages = resp.accepted(latest, cut).observe(
         obs, F.count(F.lit(1)).alias("pages"), F.coalesce(F.sum("records"), F.lit(0)).alias("records")
     )
-    land_pages(pages, bronze_path, partition_by)
-    return StageReport("ingest", _observed(obs))
+    with counted_write(responses.sparkSession):
+        land_pages(pages, bronze_path, partition_by)
+        return StageReport("ingest", _observed(obs))
 
 
 # ---------------------------------------------------------------- curate
@@ -122,8 +153,9 @@ def curate(
         F.count(F.lit(1)).alias("silver"),
         F.count(F.when(F.col(spec.required[-1]).isNull(), 1)).alias("missing_required"),
     )
-    write_table(counted.hint("rebalance", *spec.partition_by), silver_path, spec.partition_by, fmt)
-    rows = {**_observed(read_obs), **_observed(kept_obs), **_observed(out_obs)}
+    with counted_write(spark):
+        write_table(counted.hint("rebalance", *spec.partition_by), silver_path, spec.partition_by, fmt)
+        rows = {**_observed(read_obs), **_observed(kept_obs), **_observed(out_obs)}
     if validate:
         if rows.pop("missing_required"):
             raise ValueError("silver holds rows without a required column")
@@ -169,8 +201,9 @@ def summarise(
         read_obs, F.count(F.lit(1)).alias("silver_read")
     )
     gold = summary.gold(silver, spec).observe(gold_obs, F.count(F.lit(1)).alias("gold"))
-    write_table(gold.coalesce(1), gold_path)
-    report = StageReport("summarise", {**_observed(read_obs), **_observed(gold_obs)})
+    with counted_write(spark):
+        write_table(gold.coalesce(1), gold_path)
+        report = StageReport("summarise", {**_observed(read_obs), **_observed(gold_obs)})
     if preview_rows:
         stored = spark.read.schema(GOLD_SCHEMA).parquet(gold_path)
         order = [F.col(c).asc_nulls_last() for c in spec.group_by]
@@ -217,7 +250,7 @@ _PROGRESS = StructType.fromJson(
 )
 
 
-def _done_stages(spark: SparkSession, progress: str, run_id: int) -> list[str]:
+def finished_stages(spark: SparkSession, progress: str, run_id: int) -> list[str]:
     done = read_if_exists(spark, progress, _PROGRESS, "json")
     if done is None:
         return []
@@ -230,7 +263,7 @@ def _done_stages(spark: SparkSession, progress: str, run_id: int) -> list[str]:
     return finished
 
 
-def _mark(spark: SparkSession, progress: str, run_id: int, stages: list[StageReport]) -> None:
+def record_progress(spark: SparkSession, progress: str, run_id: int, stages: list[StageReport]) -> None:
     rows = [(run_id, s.stage, json.dumps(s.rows)) for s in stages]
     write_table(spark.createDataFrame(rows, _PROGRESS).coalesce(1), progress, fmt="json")
 
@@ -254,20 +287,20 @@ def refresh(
     spark = responses.sparkSession
     run_id = default_run(responses) if run_id is None else run_id
     paths = lake_paths(lake)
-    done = _done_stages(spark, paths["progress"], run_id) if resume else []
+    done = finished_stages(spark, paths["progress"], run_id) if resume else []
     began = STAGES[len(done)] if len(done) < len(STAGES) else "done"
     reports: list[StageReport] = [StageReport(s) for s in done]
     if "ingest" not in done:
         one = responses.where(F.col("run_id") == F.lit(run_id))
         reports.append(ingest(one, paths["bronze"], on_error, partition_by=("page",)))
-        _mark(spark, paths["progress"], run_id, reports)
+        record_progress(spark, paths["progress"], run_id, reports)
     if "curate" not in done:
         bronze = scan_pages(spark, paths["bronze"]) if exists(spark, paths["bronze"]) else spark.createDataFrame([], BREWERIES.schema)
         reports.append(curate(bronze, paths["silver"]))
-        _mark(spark, paths["progress"], run_id, reports)
+        record_progress(spark, paths["progress"], run_id, reports)
     if "summarise" not in done:
         reports.append(summarise(spark, paths["silver"], paths["gold"]))
-        _mark(spark, paths["progress"], run_id, reports)
+        record_progress(spark, paths["progress"], run_id, reports)
     return RefreshReport(run_id, began, reports, paths["bronze"], paths["silver"], paths["gold"])
 
 
