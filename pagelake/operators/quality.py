@@ -40,7 +40,20 @@ def row_checks() -> dict[str, Column]:
     }
 
 
-CHECK_NAMES: tuple[str, ...] = (*row_checks().keys(), "id_repeated")
+# The checks in report order; the last one needs the id counts, not just the row.
+CHECK_NAMES: tuple[str, ...] = (
+    "id_null",
+    "name_null",
+    "country_null",
+    "country_blank",
+    "country_padded",
+    "country_other_space",
+    "type_null",
+    "type_not_lower",
+    "coordinates_partial",
+    "record_all_null",
+    "id_repeated",
+)
 
 
 def quality_summary(bronze: DataFrame) -> DataFrame:
