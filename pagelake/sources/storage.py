@@ -55,7 +55,7 @@ def land_pages(pages: DataFrame, path: str, partition_by: Sequence[str] = ("page
 
 def read_page_texts(spark: SparkSession, path: str) -> DataFrame:
     """Landed page files as (partition columns..., body), one row per file, text as sent."""
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
         F.col("value")
     )
