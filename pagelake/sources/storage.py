@@ -19,20 +19,21 @@ from pagelake.spec import RECORD_SCHEMA
 
 # Options that make each format give back exactly what was written: NULL stays
 # apart from the empty string, spaces and tabs at the ends of values survive,
-# and quotes or line breaks inside text round-trip.
-_CSV_OPTIONS = {
+# and quotes or line breaks inside text round-trip. The CSV writer leaves NULL
+# unquoted and empty and quotes an empty string; the reader gets a NULL marker
+# of its own, so that only an unquoted empty field becomes NULL again.
+_CSV_COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
-    "mode": "FAILFAST",
 }
-_JSON_OPTIONS = {"ignoreNullFields": "true", "allowNonNumericNumbers": "true"}
-FORMAT_OPTIONS: dict[str, dict[str, str]] = {"csv": _CSV_OPTIONS, "json": _JSON_OPTIONS}
+_CSV_WRITE = {**_CSV_COMMON, "nullValue": ""}
+_CSV_READ = {**_CSV_COMMON, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+_JSON_WRITE = {"ignoreNullFields": "true"}
+WRITE_OPTIONS: dict[str, dict[str, str]] = {"csv": _CSV_WRITE, "json": _JSON_WRITE}
+READ_OPTIONS_BY_FORMAT: dict[str, dict[str, str]] = {"csv": _CSV_READ}
 FORMATS: tuple[str, ...] = ("parquet", "orc", "json", "csv")
 
 
@@ -87,7 +88,7 @@ def write_table(
     writer = (
         df.write.format(fmt)
         .mode("overwrite")
-        .options(**FORMAT_OPTIONS.get(fmt, {}))
+        .options(**WRITE_OPTIONS.get(fmt, {}))
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     )
     if partition_by:
@@ -107,7 +108,7 @@ def read_table(
     Columns come back in schema order (or as ``columns``), so a partition
     column sits where the schema puts it, not last.
     """
-    df = spark.read.format(fmt).schema(schema).options(**FORMAT_OPTIONS.get(fmt, {})).load(path)
+    df = spark.read.format(fmt).schema(schema).options(**READ_OPTIONS_BY_FORMAT.get(fmt, {})).load(path)
     return df.select(*(columns or [f.name for f in schema.fields]))
 
 
