@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampType
 
 from pagelake.functions.pages import ERROR
 from pagelake.operators import clean, responses as resp, summary
@@ -342,7 +342,7 @@ def refresh_runs(responses: DataFrame, path: str, run_ids: Sequence[int] | None
 def _upsert_schema() -> StructType:
     schema = StructType(list(BREWERIES.schema.fields))
     return (
-        schema.add("run_id", "long").add("scheduled_at", "timestamp").add("page", "int").add("raw_country", "string")
+        schema.add("run_id", LongType()).add("scheduled_at", TimestampType()).add("page", IntegerType()).add("raw_country", StringType())
     )
 
 
