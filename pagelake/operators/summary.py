@@ -36,10 +36,28 @@ def share_within(df: DataFrame, group: Sequence[str], count: str = "count", name
     return df.withColumn(name, (F.col(count) / total).cast("double"))
 
 
+def unique_names(names: Sequence[str]) -> list[str]:
+    """``names`` made unique ignoring case: a repeat gets ``#2``, ``#3``... in order.
+
+    Spark resolves column names case-insensitively by default, so columns
+    named ``micro`` and ``Micro`` could not be selected or written.
+    """
+    seen: dict[str, int] = {}
+    out = []
+    for name in names:
+        key = name.lower()
+        seen[key] = seen.get(key, 0) + 1
+        out.append(name if seen[key] == 1 else f"{name}#{seen[key]}")
+    return out
+
+
 def pivot_counts(df: DataFrame, row: str, column: str, count: str = "count") -> DataFrame:
-    """One row per ``row`` value and one column per ``column`` value; absent cells are 0.
+    """One row per ``row`` value and one column per non-NULL ``column`` value; absent cells are 0.
 
-    Spark first looks up the distinct ``column`` values in a small aggregation
-    (entity types: a short list, capped by ``spark.sql.pivotMaxValues``).
+    Columns follow the values in code point order and are named after them
+    (made unique ignoring case). The values are looked up first in a small
+    aggregation: entity types, a short list.
     """
-    return df.groupBy(row).pivot(column).agg(F.sum(count)).na.fill(0)
+    values = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).collect()]
+    pivoted = df.groupBy(row).pivot(column, values).agg(F.sum(count))
+    return pivoted.toDF(*unique_names([row, *values])).na.fill(0)
