@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagelake.operators import clean
 from pagelake.operators.runs import RUN_ORDER, runs_in_both
 from pagelake.plans import jobs
 from pagelake.sources.lake import fresh_location
@@ -124,17 +123,23 @@ def country_partition_scan(spark: SparkSession, tables: str, country: str = "Uni
 
 
 def scan_silver_any_format(spark: SparkSession, tables: str) -> DataFrame:
-    """Stores silver as Parquet, ORC, JSON and CSV, reads each back with the fixed schema, tags the rows."""
-    silver = clean.curate(landed_records(spark, tables))
+    """Stores silver as Parquet, ORC, JSON and CSV, reads each back with the fixed schema, tags the rows.
+
+    Silver is curated once and stored as Parquet; the other formats are
+    written from that stored copy, so the archive is read and deduplicated
+    only once.
+    """
     base = fresh_location(spark, "formats")
+    jobs.curate(landed_records(spark, tables), f"{base}/parquet", validate=False)
+    stored = read_table(spark, f"{base}/parquet", BREWERIES.schema)
     parts = []
     for fmt in FORMATS:
         path = f"{base}/{fmt}"
-        write_table(silver.hint("rebalance", "country"), path, ("country",), fmt)
+        if fmt != "parquet":
+            write_table(stored, path, ("country",), fmt)
         parts.append(read_table(spark, path, BREWERIES.schema, fmt).select(F.lit(fmt).alias("format"), *RECORD_COLUMNS))
     return reduce(DataFrame.unionByName, parts)
 
-
 STAGE_COUNTS_SQL = f"""
 WITH silver AS ({SILVER})
 SELECT 'bronze_read' AS stage, count(*) AS rows FROM landed_records

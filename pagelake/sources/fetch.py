@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 
 from pagelake.operators import responses as resp
 from pagelake.sources import rest
+from pagelake.sources.lake import shared_root
 
 
 def fetch_pages(spark: SparkSession, urls: list[str], **options: str) -> DataFrame:
-    """Pages of each listing in ``urls`` fetched in parallel, one row per page."""
+    """Pages of each listing in ``urls`` fetched in parallel, one row per page.
+
+    A remote read is not repeatable (and every read costs requests), so the
+    fetched pages are checkpointed to the session's shared checkpoint folder
+    once; everything derived from the result reads that copy.
+    """
+    shared_root(spark)
     rest.register(spark)
     reader = spark.read.format("paged_api").option("url", ",".join(urls))
     for key, value in options.items():
         reader = reader.option(key, str(value))
-    return reader.load()
+    return reader.load().checkpoint(eager=True)
 
 
 def accepted_fetch(pages: DataFrame) -> DataFrame:
