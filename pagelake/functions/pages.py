@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from pagelake.spec import RECORD_SCHEMA
 
@@ -92,3 +92,21 @@ def parse_records(body: Column | str, schema: StructType = RECORD_SCHEMA) -> Col
     NULL when the body is not a JSON array of objects.
     """
     return F.from_json(_c(body), record_array_type(schema), READ_OPTIONS)
+
+
+# A number as text: optional sign, digits with an optional fraction, an
+# optional exponent, white space around it allowed. NaN and Infinity are not numbers here.
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def number_from_text(text: Column | str) -> Column:
+    """The double a text holds, or NULL when it is not a plain number."""
+    t = _c(text)
+    return F.when(t.rlike(_NUMBER_TEXT), F.trim(t).cast("double"))
+
+
+def text_schema(schema: StructType = RECORD_SCHEMA) -> StructType:
+    """``schema`` with every numeric field read as text (for opt-in coercion)."""
+    return StructType(
+        [StructField(f.name, StringType(), True) if f.dataType.typeName() == "double" else f for f in schema.fields]
+    )

@@ -53,9 +53,14 @@ def dedupe(
     return smallest_per_key(df, keys, order, carry)
 
 
+def rewrite_columns(df: DataFrame, expressions: dict[str, Column]) -> DataFrame:
+    """Replaces columns by expressions, keeping their names and positions."""
+    return df.withColumns(expressions)
+
+
 def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Strip U+0020 at both ends of ``columns`` and turn blanks into NULL, in place."""
-    return df.withColumns({c: silver_text(c) for c in columns})
+    return rewrite_columns(df, {c: silver_text(c) for c in columns})
 
 
 def curate(bronze: DataFrame, spec: TableSpec = BREWERIES, by: Sequence[str] = ()) -> DataFrame:

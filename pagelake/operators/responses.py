@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pagelake.functions.pages import DATA, END, array_length, error_kind, page_kind, parse_records
+from pagelake.functions.pages import DATA, END, ERROR, array_length, error_kind, page_kind, parse_records
 from pagelake.spec import RECORD_COLUMNS, RECORD_SCHEMA
 
 MISSING = "missing"
@@ -308,3 +308,21 @@ def coerced_coordinates(responses: DataFrame) -> DataFrame:
         coerce_number(typed["longitude"], text["longitude"]).alias("longitude"),
         coerce_number(typed["latitude"], text["latitude"]).alias("latitude"),
     )
+
+
+def retry_outcomes(responses: DataFrame) -> DataFrame:
+    """Per logged run: pages asked more than once, how many a retry turned into data or an end,
+    and how many still failed on their last attempt."""
+    classified = classify(responses)
+    per_page = classified.groupBy("run_id", "page").agg(
+        F.min(F.struct("attempt", "response_id", "kind")).alias("first"),
+        F.max(F.struct("attempt", "response_id", "kind")).alias("last"),
+    )
+    retried = F.col("last.attempt") > F.col("first.attempt")
+    return per_page.groupBy("run_id").agg(
+        F.count(F.when(retried, 1)).alias("retried_pages"),
+        F.count(
+            F.when(retried & (F.col("first.kind") == F.lit(ERROR)) & F.col("last.kind").isin(DATA, END), 1)
+        ).alias("recovered_pages"),
+        F.count(F.when(retried & (F.col("last.kind") == F.lit(ERROR)), 1)).alias("failed_after_retry"),
+    )

@@ -14,12 +14,14 @@ from contextlib import contextmanager
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampType
 
 from pagelake.functions.pages import ERROR
 from pagelake.operators import clean, responses as resp, summary
+from pagelake.operators.quality import quarantine
 from pagelake.operators.runs import RUN_ORDER
 from pagelake.sources.storage import (
     exists,
@@ -139,41 +141,44 @@ def curate(
     written. The write is rebalanced on the partition columns: few files per
     country directory, while adaptive execution splits a dominant country
     over several tasks instead of one.
+
+    With ``quarantine_path`` the rows lacking a required column are also
+    stored there, whole and with the reason, from the same read of bronze:
+    the scanned rows are kept on the executors' disks for the two writes.
     """
     spark = bronze.sparkSession
     read_obs, kept_obs, out_obs = Observation("read"), Observation("kept"), Observation("written")
-    source = bronze.select(*spec.columns).observe(read_obs, F.count(F.lit(1)).alias("bronze_read"))
+    kept_rows = None
     if quarantine_path is not None:
-        write_table(clean_quarantine(bronze, spec), quarantine_path)
-    kept = clean.require(source, spec.required).observe(kept_obs, F.count(F.lit(1)).alias("after_filter"))
-    survivors = clean.dedupe(kept, spec.keys, spec.order_columns)
-    silver = clean.trim_columns(survivors, spec.trimmed).select(*spec.columns)
-    counted = silver.observe(
-        out_obs,
-        F.count(F.lit(1)).alias("silver"),
-        F.count(F.when(F.col(spec.required[-1]).isNull(), 1)).alias("missing_required"),
-    )
-    with counted_write(spark):
-        write_table(counted.hint("rebalance", *spec.partition_by), silver_path, spec.partition_by, fmt)
-        rows = {**_observed(read_obs), **_observed(kept_obs), **_observed(out_obs)}
+        kept_rows = bronze.persist(StorageLevel.DISK_ONLY)
+        write_table(quarantine(kept_rows, spec), quarantine_path)
+        bronze = kept_rows
+    try:
+        source = bronze.select(*spec.columns).observe(read_obs, F.count(F.lit(1)).alias("bronze_read"))
+        kept = clean.require(source, spec.required).observe(kept_obs, F.count(F.lit(1)).alias("after_filter"))
+        survivors = clean.dedupe(kept, spec.keys, spec.order_columns)
+        silver = clean.trim_columns(survivors, spec.trimmed).select(*spec.columns)
+        counted = silver.observe(
+            out_obs,
+            F.count(F.lit(1)).alias("silver"),
+            F.count(F.when(F.col(spec.required[-1]).isNull(), 1)).alias("missing_required"),
+        )
+        with counted_write(spark):
+            write_table(counted.hint("rebalance", *spec.partition_by), silver_path, spec.partition_by, fmt)
+            rows = {**_observed(read_obs), **_observed(kept_obs), **_observed(out_obs)}
+    finally:
+        if kept_rows is not None:
+            kept_rows.unpersist()
+    if rows.pop("missing_required"):
+        raise ValueError("silver holds rows without a required column")
     if validate:
-        if rows.pop("missing_required"):
-            raise ValueError("silver holds rows without a required column")
         stored = read_table(spark, silver_path, spec.schema, fmt, list(spec.keys))
         repeated = stored.groupBy(*spec.keys).count().where(F.col("count") > 1).limit(1).count()
         if repeated:
             raise ValueError("silver holds a key more than once")
-    else:
-        rows.pop("missing_required")
     return StageReport("curate", rows)
 
 
-def clean_quarantine(bronze: DataFrame, spec: TableSpec = BREWERIES) -> DataFrame:
-    from pagelake.operators.quality import quarantine
-
-    return quarantine(bronze, spec)
-
-
 def curate_pages(spark: SparkSession, bronze_path: str, silver_path: str, **kw) -> StageReport:
     """Curates a folder of landed page files."""
     return curate(scan_pages(spark, bronze_path), silver_path, **kw)

@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from pagelake.operators.runs import RUN_ORDER, runs_in_both
 from pagelake.plans import jobs
@@ -19,7 +19,7 @@ from pagelake.sources.lake import fresh_location
 from pagelake.sources.storage import FORMATS, read_page_texts, read_table, write_table
 from pagelake.sources.tables import harvest_runs, landed_records, page_responses
 from pagelake.plans.sql import SILVER, silver_of
-from pagelake.spec import BREWERIES, RECORD_COLUMNS
+from pagelake.spec import BREWERIES, LANDED_SCHEMA, RECORD_COLUMNS
 
 
 def ingest_api_pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,6 +100,22 @@ def stage_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(rows, "stage string, rows bigint")
 
 
+def quarantine_incomplete_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Curates the archive, storing rows that lack country or type in a quarantine table
+    from the same read of bronze, and returns the quarantine as stored."""
+    base = fresh_location(spark, "curate")
+    jobs.curate(landed_records(spark, tables), f"{base}/silver", quarantine_path=f"{base}/quarantine", validate=False)
+    schema = StructType(list(LANDED_SCHEMA.fields)).add("reason", StringType())
+    return read_table(spark, f"{base}/quarantine", schema)
+
+
+def silver_file_layout(spark: SparkSession, tables: str) -> DataFrame:
+    """Files and rows per country directory of stored silver, to check the write keeps few files per country."""
+    path = _stored_silver(spark, tables)
+    stored = spark.read.schema(BREWERIES.schema).parquet(path).select("country", F.col("_metadata.file_path").alias("file"))
+    return stored.groupBy("country").agg(F.count_distinct("file").alias("files"), F.count(F.lit(1)).alias("rows"))
+
+
 def overwrite_country_partitions(spark: SparkSession, tables: str) -> DataFrame:
     """Writes silver of the first run, overwrites it with silver of the last run, reads it back.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from pagelake.functions.pages import READ_OPTIONS
+from pagelake.functions.pages import READ_OPTIONS, number_from_text, text_schema
 from pagelake.spec import RECORD_SCHEMA
 
 # Options that make each format give back exactly what was written: NULL stays
@@ -64,17 +64,27 @@ def read_page_texts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_pages(
-    spark: SparkSession, path: str, schema: StructType = RECORD_SCHEMA, mode: str = "PERMISSIVE"
+    spark: SparkSession,
+    path: str,
+    schema: StructType = RECORD_SCHEMA,
+    mode: str = "PERMISSIVE",
+    coerce: bool = False,
 ) -> DataFrame:
     """Reads page files as multi-line JSON documents, one row per array element.
 
     The schema is given, never inferred. With the default PERMISSIVE mode a
     value that does not fit its field becomes NULL and a file that does not
-    parse gives one all-NULL row; ``mode="FAILFAST"`` raises instead.
+    parse gives one all-NULL row; ``mode="FAILFAST"`` raises instead. With
+    ``coerce`` numeric fields are read as text and a number sent as a quoted
+    string (``"16.37"``) is kept as that number instead of becoming NULL.
     Partition columns of the folder layout (page, run_id) come after the record.
     """
     options = {**READ_OPTIONS, "mode": mode, "multiLine": "true"}
-    return spark.read.schema(schema).options(**options).json(path)
+    if not coerce:
+        return spark.read.schema(schema).options(**options).json(path)
+    raw = spark.read.schema(text_schema(schema)).options(**options).json(path)
+    numeric = [f.name for f in schema.fields if f.dataType.typeName() == "double"]
+    return raw.withColumns({c: number_from_text(c) for c in numeric})
 
 
 def write_table(

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 # The sixteen fields of a brewery record, in the order the listing sends them.
 RECORD_COLUMNS: tuple[str, ...] = (
@@ -39,6 +47,17 @@ RECORD_SCHEMA = StructType(
 # Columns the landing process adds to each bronze record.
 LANDING_COLUMNS: tuple[str, ...] = ("source_file", "page", "run_id", "landed_at")
 
+# A landed bronze row: the record, then where and when it was landed.
+LANDED_SCHEMA = StructType(
+    [
+        *RECORD_SCHEMA.fields,
+        StructField("source_file", StringType(), True),
+        StructField("page", IntegerType(), True),
+        StructField("run_id", LongType(), True),
+        StructField("landed_at", TimestampType(), True),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class TableSpec:

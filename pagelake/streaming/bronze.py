@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from pagelake.functions.ordering import nulls_last_key
 from pagelake.functions.text import silver_text
@@ -21,17 +21,8 @@ from pagelake.operators import summary
 from pagelake.operators.clean import all_present, trim_columns
 from pagelake.operators.runs import RUN_ORDER
 from pagelake.sources.storage import read_table, write_table
-from pagelake.spec import BREWERIES, RECORD_COLUMNS, RECORD_SCHEMA
+from pagelake.spec import BREWERIES, LANDED_SCHEMA, RECORD_COLUMNS
 
-LANDED_SCHEMA = StructType(
-    [
-        *RECORD_SCHEMA.fields,
-        StructField("source_file", StringType(), True),
-        StructField("page", IntegerType(), True),
-        StructField("run_id", LongType(), True),
-        StructField("landed_at", TimestampType(), True),
-    ]
-)
 
 
 def read_landed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

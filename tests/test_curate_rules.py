@@ -129,3 +129,23 @@ def test_gold_counts_sum_to_silver(spark, bronze_dir):
     silver = clean.curate(scan_pages(spark, bronze_dir))
     gold = summary.gold(silver)
     assert gold.agg(F.sum("count")).first()[0] == silver.count()
+
+
+def test_scan_with_coercion_keeps_quoted_coordinates(spark, bronze_dir):
+    rows = {r["id"]: r for r in scan_pages(spark, bronze_dir, coerce=True).collect()}
+    assert (rows["a8"]["longitude"], rows["a8"]["latitude"]) == (16.37, 48.21)
+    assert (rows["a1"]["longitude"], rows["a1"]["latitude"]) == (-121.3, 44.05)
+    assert rows["a2"]["longitude"] is None
+
+
+def test_quarantine_is_written_from_the_same_read(spark, bronze_dir, scratch):
+    from pagelake.spec import LANDED_SCHEMA
+
+    bronze = scan_pages(spark, bronze_dir).withColumn("source_file", F.lit("f")).withColumn("run_id", F.lit(1).cast("bigint"))
+    bronze = bronze.withColumn("landed_at", F.current_timestamp()).select(*LANDED_SCHEMA.fieldNames())
+    quarantine_path = os.path.join(scratch, "quarantine")
+    report = jobs.curate(bronze, os.path.join(scratch, "silver"), quarantine_path=quarantine_path)
+    stored = spark.read.parquet(quarantine_path)
+    reasons = sorted((r["id"], r["reason"]) for r in stored.collect() if r["id"] is not None)
+    assert reasons == [("a3", "country"), ("a4", "brewery_type")]
+    assert stored.count() + report.rows["after_filter"] == report.rows["bronze_read"]

@@ -110,3 +110,14 @@ def test_shifted_and_short_pages(spark):
     runs = spark.createDataFrame([(5, 50)], "run_id bigint, per_page int")
     short = resp.short_pages(df, runs).collect()
     assert [(r.page, r.records) for r in short] == [(1, 2)]
+
+
+def test_retry_outcomes(spark):
+    rows = [
+        (1, 4, 1, 1, 503, "<html/>"), (2, 4, 1, 2, 200, P7),
+        (3, 4, 2, 1, 500, "{}"), (4, 4, 2, 2, 500, "{}"),
+        (5, 4, 3, 1, 200, P7), (6, 4, 3, 2, 200, "[]"),
+        (7, 4, 4, 1, 200, "[]"),
+    ]
+    got = [tuple(r) for r in resp.retry_outcomes(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert got == [(4, 3, 1, 1)]
