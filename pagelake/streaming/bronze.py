@@ -33,10 +33,32 @@ def read_landed(spark: SparkSession, path: str, files_per_batch: int | None = No
     return reader.parquet(path)
 
 
-def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
+def start_stream(
+    df: DataFrame,
+    sink,
+    checkpoint: str,
+    mode: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Starts ``df`` into a ``foreachBatch`` sink with checkpointed progress.
+
+    ``state_partitions`` sets how many partitions the stream's state is kept
+    in; it is fixed by the first run of a checkpoint, and later restarts keep
+    it. The session setting is changed only while the query starts (a stream
+    runs on its own copy of the session).
+    """
+    spark = df.sparkSession
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved)
 
 
 def _smallest_per_id(rows: DataFrame, order: list[str], carry: list[str] = ()) -> DataFrame:
@@ -55,6 +77,7 @@ def curate_stream(
     checkpoint: str,
     gold_path: str | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keeps silver (and gold, when ``gold_path`` is given) equal to the curated bronze so far.
 
@@ -74,7 +97,7 @@ def curate_stream(
             write_table(summary.gold(silver).coalesce(1), gold_path)
         silver.unpersist()
 
-    return _start(candidates, publish, checkpoint, "complete", available_now)
+    return start_stream(candidates, publish, checkpoint, "complete", available_now, state_partitions)
 
 
 def upsert_latest_stream(
@@ -83,6 +106,7 @@ def upsert_latest_stream(
     silver_path: str,
     checkpoint: str,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keeps silver at each id's complete record from its latest run, as files arrive.
 
@@ -102,7 +126,7 @@ def upsert_latest_stream(
         silver = trim_columns(rows, BREWERIES.trimmed).select(*RECORD_COLUMNS, "run_id")
         write_table(silver.hint("rebalance", "country"), silver_path, ("country",))
 
-    return _start(candidates, publish, checkpoint, "complete", available_now)
+    return start_stream(candidates, publish, checkpoint, "complete", available_now, state_partitions)
 
 
 HOURLY_SCHEMA = StructType(
@@ -121,6 +145,7 @@ def hourly_counts_stream(
     checkpoint: str,
     lateness: str | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Rows per landing hour and (trimmed) country, however late a file arrives.
 
@@ -144,7 +169,7 @@ def hourly_counts_stream(
         )
         changed.write.mode("append").parquet(updates_path)
 
-    return _start(counted, append, checkpoint, "update", available_now)
+    return start_stream(counted, append, checkpoint, "update", available_now, state_partitions)
 
 
 def hourly_counts(spark: SparkSession, updates_path: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 
 from pagelake.operators import responses as resp
 from pagelake.sources.storage import read_table, write_table
+from pagelake.streaming.bronze import start_stream
 
 RESPONSE_SCHEMA = StructType(
     [
@@ -64,7 +65,11 @@ def read_responses(spark: SparkSession, path: str, files_per_batch: int | None =
 
 
 def accept_pages_stream(
-    responses: DataFrame, out: str, checkpoint: str, available_now: bool = True
+    responses: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Maintains ``out/pages`` (one row per logged page with its accepted flag), run by run."""
     latest = resp.classify(responses).groupBy("run_id", "page").agg(F.max(F.struct(*_LATEST_FIELDS)).alias("_r"))
@@ -87,9 +92,7 @@ def accept_pages_stream(
         )
         write_table(flagged.repartition("run_id"), pages_path, ("run_id",), dynamic=True)
 
-    writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_stream(latest, merge, checkpoint, "update", available_now, state_partitions)
 
 
 def accepted_pages(spark: SparkSession, out: str) -> DataFrame:
