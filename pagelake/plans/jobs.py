@@ -198,8 +198,9 @@ def summarise(
     """Counts silver rows per gold group and stores them as the gold table.
 
     Only the grouping columns are read (the partition column comes from the
-    directory names). The preview is read from the written gold table, not
-    recomputed.
+    directory names). Gold holds one row per group, so it is written as one
+    file; the final aggregation that feeds it sees only the per-task partial
+    counts. The preview is read from the written gold table, not recomputed.
     """
     read_obs, gold_obs = Observation("silver_read"), Observation("gold")
     silver = read_table(spark, silver_path, spec.schema, fmt, list(spec.group_by)).observe(

@@ -152,7 +152,7 @@ def scan_silver_any_format(spark: SparkSession, tables: str) -> DataFrame:
     for fmt in FORMATS:
         path = f"{base}/{fmt}"
         if fmt != "parquet":
-            write_table(stored, path, ("country",), fmt)
+            write_table(stored.hint("rebalance", "country"), path, ("country",), fmt)
         parts.append(read_table(spark, path, BREWERIES.schema, fmt).select(F.lit(fmt).alias("format"), *RECORD_COLUMNS))
     return reduce(DataFrame.unionByName, parts)
 

@@ -84,3 +84,13 @@ def test_matrix_cells_add_up_to_gold(spark, data_root):
     assert total == gold.agg(F.sum("count")).first()[0]
     assert matrix.count() == gold.select("country").distinct().count()
     assert summary.count_by(gold, ["country"]).count() == matrix.count()
+
+
+def test_file_layout_accounts_for_every_silver_row(spark, data_root):
+    from pagelake.plans import pipeline
+
+    folder = os.path.join(data_root, "sf0.001")
+    layout = {r.country: (r.files, r.rows) for r in pipeline.silver_file_layout(spark, folder).collect()}
+    totals = {r.country: r.breweries for r in silver_reports.country_totals(spark, folder).collect()}
+    assert {c: rows for c, (_, rows) in layout.items()} == totals
+    assert all(files >= 1 for files, _ in layout.values())
