@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pagelake.functions.pages import DATA, END, ERROR, array_length, error_kind, page_kind, parse_records
+from pagelake.sources.lake import shared_root
 from pagelake.spec import RECORD_COLUMNS, RECORD_SCHEMA
 
 MISSING = "missing"
@@ -46,6 +47,27 @@ def latest_attempts(responses: DataFrame, keep_body: bool = False) -> DataFrame:
     return best.select("run_id", "page", *[F.col(f"_r.{f}").alias(f) for f in fields])
 
 
+def page_table(responses: DataFrame) -> DataFrame:
+    """``latest_attempts`` without bodies, computed once and checkpointed.
+
+    Every cut-off report reads this small table (one row per run and page)
+    several times; checkpointing it to the shared checkpoint folder means the
+    response log, and its bodies, are read and classified only once.
+    """
+    shared_root(responses.sparkSession)
+    return latest_attempts(responses).checkpoint()
+
+
+def with_bodies(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """``pages`` (with response_id) plus the body of each page's response.
+
+    One more read of the log, of the response_id and body columns only;
+    replayed copies of a response collapse.
+    """
+    bodies = responses.select("response_id", "body")
+    return pages.join(bodies, "response_id").dropDuplicates(["response_id"])
+
+
 def cutoffs(latest: DataFrame) -> DataFrame:
     """Per run: ``cutoff_page`` and ``end_reason`` (end, error or missing).
 
@@ -78,13 +100,14 @@ def accepted(latest: DataFrame, cut: DataFrame | None = None) -> DataFrame:
 
 
 def accepted_pages(responses: DataFrame, keep_body: bool = False) -> DataFrame:
-    """Accepted pages straight from the response log."""
-    return accepted(latest_attempts(responses, keep_body))
+    """Accepted pages straight from the response log (with their bodies when ``keep_body``)."""
+    pages = accepted(page_table(responses))
+    return with_bodies(pages, responses) if keep_body else pages
 
 
 def cutoff_report(responses: DataFrame) -> DataFrame:
     """Per run: cut-off page, why the run ended, accepted pages and their records."""
-    latest = latest_attempts(responses)
+    latest = page_table(responses)
     cut = cutoffs(latest)
     records = accepted(latest, cut).groupBy("run_id").agg(F.sum("records").alias("records"))
     return cut.join(records, "run_id", "left").select(
@@ -194,7 +217,7 @@ def run_summary(responses: DataFrame, runs: DataFrame) -> DataFrame:
 
 def short_pages(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Accepted pages with fewer records than requested that are not the run's last accepted page."""
-    latest = latest_attempts(responses)
+    latest = page_table(responses)
     cut = cutoffs(latest)
     pages = accepted(latest, cut).join(cut.select("run_id", "cutoff_page"), "run_id")
     per_page = runs.select("run_id", "per_page")
@@ -228,7 +251,7 @@ def _element_objects(pages: DataFrame) -> DataFrame:
 
 
 def _accepted_distinct_bodies(responses: DataFrame) -> DataFrame:
-    return accepted_pages(responses, keep_body=True).select("response_id", "body").dropDuplicates(["response_id"])
+    return accepted_pages(responses, keep_body=True).select("response_id", "body")
 
 
 def key_presence(responses: DataFrame) -> DataFrame:

@@ -109,14 +109,14 @@ def ingest(
     """
     if on_error not in ("raise", "stop"):
         raise ValueError("on_error must be 'raise' or 'stop'")
-    latest = resp.latest_attempts(responses, keep_body=True)
+    latest = resp.page_table(responses)
     cut = resp.cutoffs(latest)
     if on_error == "raise":
         failed = [r["run_id"] for r in cut.where(F.col("end_reason") == F.lit(ERROR)).select("run_id").limit(10).collect()]
         if failed:
             raise PageError(f"page sequence ends on an error in runs {failed}")
     obs = Observation("ingest")
-    pages = resp.accepted(latest, cut).observe(
+    pages = resp.with_bodies(resp.accepted(latest, cut), responses).observe(
         obs, F.count(F.lit(1)).alias("pages"), F.coalesce(F.sum("records"), F.lit(0)).alias("records")
     )
     with counted_write(responses.sparkSession):
@@ -319,7 +319,11 @@ def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
 
 def gold_per_run_from_responses(responses: DataFrame) -> DataFrame:
     """Gold of every run refreshed on its own, computed for all runs in one pass."""
-    pages = resp.accepted_pages(responses, keep_body=True)
+    return gold_per_run_from_pages(resp.accepted_pages(responses, keep_body=True))
+
+
+def gold_per_run_from_pages(pages: DataFrame) -> DataFrame:
+    """Gold of every run from its accepted pages (run_id, body)."""
     records = resp.page_records(pages, keep=("run_id",))
     silver = clean.curate(records, by=["run_id"])
     return summary.gold(silver, by=["run_id"])

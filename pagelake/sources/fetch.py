@@ -29,9 +29,7 @@ def accepted_fetch(pages: DataFrame) -> DataFrame:
     """Each listing's accepted pages: page, attempts made, records and body, cut at the first non-data page."""
     as_log = pages.select(
         F.col("listing").alias("run_id"), "page", "attempt",
-        F.lit(0).cast("bigint").alias("response_id"), "http_status", "body",
-    )
-    latest = resp.latest_attempts(as_log, keep_body=True)
-    return resp.accepted(latest).select(
-        F.col("run_id").alias("listing"), "page", "attempt", "http_status", "records", "body"
+        F.xxhash64("listing", "page", "attempt").alias("response_id"), "http_status", "body",
     )
+    accepted = resp.with_bodies(resp.accepted(resp.page_table(as_log)), as_log)
+    return accepted.select(F.col("run_id").alias("listing"), "page", "attempt", "http_status", "records", "body")
