@@ -123,12 +123,13 @@ def overwrite_country_partitions(spark: SparkSession, tables: str) -> DataFrame:
     whole table, not just the partitions the new content touches.
     """
     landed, runs = landed_records(spark, tables), harvest_runs(spark, tables)
-    both = runs_in_both(landed, runs)
-    first = both.select(F.min(F.struct(*RUN_ORDER)).getField("run_id")).scalar()
-    last = both.select(F.max(F.struct(*RUN_ORDER)).getField("run_id")).scalar()
+    ends = runs_in_both(landed, runs).agg(
+        F.min(F.struct(*RUN_ORDER)).getField("run_id").alias("first"),
+        F.max(F.struct(*RUN_ORDER)).getField("run_id").alias("last"),
+    ).first()
     path = fresh_location(spark, "silver")
-    for run in (first, last):
-        jobs.curate(landed.where(F.col("run_id") == run), path, validate=False)
+    for run in (ends["first"], ends["last"]):
+        jobs.curate(landed.where(F.col("run_id") == F.lit(run)), path, validate=False)
     return read_table(spark, path, BREWERIES.schema)
 
 
