@@ -64,3 +64,24 @@ def test_gold_sums_to_silver_and_repeats_change_nothing(spark, rows):
     assert total == silver.count()
     doubled = clean.curate(df.unionByName(df))
     assert doubled.exceptAll(silver).count() == 0 and silver.exceptAll(doubled).count() == 0
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(record(), min_size=1, max_size=30), size=st.integers(1, 7))
+def test_gold_does_not_depend_on_page_size(spark, rows, size):
+    import json
+
+    from pagelake.plans.jobs import gold_per_run_from_responses
+
+    records = [dict(zip(RECORD_COLUMNS, r)) for r in rows]
+
+    def log(per_page):
+        chunks = [records[i : i + per_page] for i in range(0, len(records), per_page)] + [[]]
+        return spark.createDataFrame(
+            [(1000 * per_page + n, 1, n, 1, 200, json.dumps(c)) for n, c in enumerate(chunks, start=1)],
+            "response_id bigint, run_id bigint, page int, attempt int, http_status int, body string",
+        )
+
+    one = sorted(map(tuple, gold_per_run_from_responses(log(len(records))).collect()), key=repr)
+    other = sorted(map(tuple, gold_per_run_from_responses(log(size)).collect()), key=repr)
+    assert one == other
