@@ -428,3 +428,70 @@ def read_merged_silver(spark: SparkSession, silver_root: str) -> DataFrame | Non
         return None
     version = merged.agg(F.max("version")).first()[0]
     return read_table(spark, f"{silver_root.rstrip('/')}/v={version}", _upsert_schema()).select(*BREWERIES.columns, "run_id")
+
+
+# ---------------------------------------------------------------- version history
+
+
+_HISTORY_LOG = StructType.fromJson(
+    {
+        "type": "struct",
+        "fields": [
+            {"name": "run_id", "type": "long", "nullable": True, "metadata": {}},
+            {"name": "scheduled_at", "type": "timestamp", "nullable": True, "metadata": {}},
+            {"name": "version", "type": "long", "nullable": True, "metadata": {}},
+        ],
+    }
+)
+
+
+def _history_schema() -> StructType:
+    schema = StructType([f for f in BREWERIES.schema.fields])
+    return schema.add("valid_from", TimestampType()).add("valid_to", TimestampType()).add("runs", LongType())
+
+
+def update_history(landed: DataFrame, runs: DataFrame, history_root: str) -> int:
+    """Merges landed runs not merged yet into the stored version history; returns the new version.
+
+    New runs are merged one at a time in run order (usually one run per
+    refresh), each closing the open stretch of the ids whose record changed.
+    A run older than the last merged one cannot be merged at the end, so the
+    history is then rebuilt from every landed run. Each version is a new
+    folder; the merge log names the current one.
+    """
+    from pagelake.operators.runs import merge_history, run_versions, version_history
+
+    spark = landed.sparkSession
+    root = history_root.rstrip("/")
+    log_path = f"{root}/_merged_runs"
+    merged = read_if_exists(spark, log_path, _HISTORY_LOG)
+    landed_runs = runs.join(landed.select("run_id").distinct(), "run_id", "left_semi").select(*RUN_ORDER)
+    pending = landed_runs if merged is None else landed_runs.join(merged.select("run_id"), "run_id", "left_anti")
+    todo = [(r["scheduled_at"], r["run_id"]) for r in pending.select(*RUN_ORDER).orderBy(*RUN_ORDER).collect()]
+    if not todo:
+        return int(merged.agg(F.max("version")).first()[0])
+    version = 0 if merged is None else int(merged.agg(F.max("version")).first()[0] or 0)
+    last = None if merged is None else merged.agg(F.max(F.struct(*RUN_ORDER))).first()[0]
+    versions = run_versions(landed.join(pending, "run_id", "left_semi"), runs)
+    if last is not None and todo[0] < (last["scheduled_at"], last["run_id"]):
+        history = version_history(run_versions(landed, runs))
+    else:
+        history = (
+            read_table(spark, f"{root}/v={version}", _history_schema())
+            if version
+            else spark.createDataFrame([], _history_schema())
+        )
+        for scheduled_at, run_id in todo:
+            history = merge_history(history, versions.where(F.col("run_id") == F.lit(run_id))).checkpoint()
+    nxt = version + 1
+    write_table(history.repartition("id"), f"{root}/v={nxt}")
+    entries = spark.createDataFrame([(int(r), s, nxt) for s, r in todo], _HISTORY_LOG)
+    entries.write.mode("append").parquet(log_path)
+    return nxt
+
+
+def read_history(spark: SparkSession, history_root: str) -> DataFrame:
+    """The current stored version history."""
+    root = history_root.rstrip("/")
+    version = read_table(spark, f"{root}/_merged_runs", _HISTORY_LOG).agg(F.max("version")).first()[0]
+    return read_table(spark, f"{root}/v={version}", _history_schema())

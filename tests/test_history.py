@@ -87,3 +87,27 @@ def test_type_transitions_follow_each_ids_runs(spark):
     )
     got = sorted(tuple(r) for r in ops.type_transitions(landed, runs).collect())
     assert got == [("closed", "micro", 1, 1), ("micro", "brewpub", 1, 1), ("micro", "closed", 1, 1)]
+
+
+def test_stored_history_merged_as_runs_land_equals_batch_history(spark, data_root, scratch):
+    landed, runs = _tables(spark, data_root)
+    expected = ops.version_history(ops.run_versions(landed, runs))
+    order = [r.run_id for r in ops.runs_in_both(landed, runs).orderBy(*ops.RUN_ORDER).collect()]
+    root = os.path.join(scratch, "history")
+    assert jobs.update_history(landed.where(F.col("run_id").isin(order[:2])), runs, root) == 1
+    assert jobs.update_history(landed.where(F.col("run_id").isin(order[:3])), runs, root) == 2
+    assert jobs.update_history(landed, runs, root) == 3
+    assert jobs.update_history(landed, runs, root) == 3
+    got = jobs.read_history(spark, root)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_stored_history_rebuilds_when_an_older_run_arrives(spark, data_root, scratch):
+    landed, runs = _tables(spark, data_root)
+    expected = ops.version_history(ops.run_versions(landed, runs))
+    order = [r.run_id for r in ops.runs_in_both(landed, runs).orderBy(*ops.RUN_ORDER).collect()]
+    root = os.path.join(scratch, "history")
+    jobs.update_history(landed.where(F.col("run_id") != order[1]), runs, root)
+    jobs.update_history(landed, runs, root)
+    got = jobs.read_history(spark, root)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
