@@ -8,7 +8,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from pagelake.functions.pages import error_kind, page_kind
 from pagelake.operators import responses as resp

@@ -10,6 +10,7 @@ import json
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagelake.operators import clean, responses as resp, summary
 from pagelake.operators.runs import latest_valid_records
@@ -69,7 +70,7 @@ def test_latest_version_upsert_ignores_late_files_of_older_runs(spark, scratch):
     for i, batch in enumerate(BATCHES):
         land(spark, source, batch, i)
     bronze.upsert_latest_stream(bronze.read_landed(spark, source + "/*", 1), runs, silver, ck).awaitTermination()
-    schema = BREWERIES.schema.__class__(list(BREWERIES.schema.fields)).add("run_id", "long")
+    schema = StructType(list(BREWERIES.schema.fields)).add("run_id", "long")
     got = read_table(spark, silver, schema)
     expected = latest_valid_records(all_rows(spark), runs)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
