@@ -111,3 +111,30 @@ def test_stored_history_rebuilds_when_an_older_run_arrives(spark, data_root, scr
     jobs.update_history(landed, runs, root)
     got = jobs.read_history(spark, root)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_late_files_count_earlier_landings_of_later_runs(spark):
+    t = dt.datetime(2026, 3, 1, 6, 0)
+    h = dt.timedelta(hours=1)
+    runs = spark.createDataFrame(
+        [(1, t, t), (2, t + 2 * h, t + 2 * h), (3, t + 30 * h, t + 30 * h), (4, t + 80 * h, t + 80 * h), (5, t, None)],
+        "run_id bigint, scheduled_at timestamp, started_at timestamp",
+    )
+    files = [
+        (1, "p1", t + 0.1 * h), (1, "p2", t + 50 * h), (1, "p3", t + 90 * h),
+        (2, "p1", t + 2.5 * h), (2, "p2", t + 49 * h), (3, "p1", t + 30.2 * h), (3, "p2", t + 31.5 * h),
+        (4, "p1", t + 80.1 * h), (5, "p1", t + 99 * h),
+    ]
+    landed = spark.createDataFrame(
+        [(r, f, at) for r, f, at in files for _ in range(2)], "run_id bigint, source_file string, landed_at timestamp"
+    )
+    start = {1: t, 2: t + 2 * h, 3: t + 30 * h, 4: t + 80 * h}
+    expected = sorted(
+        (r, f, at, (at - start[r]).total_seconds() / 60,
+         sum(1 for r2, _, at2 in files if r2 in start and start[r2] > start[r] and at2 < at))
+        for r, f, at in files
+        if r in start and at > start[r] + h
+    )
+    got = sorted(tuple(row) for row in ops.late_files(landed, runs).collect())
+    assert [g[:2] + g[3:] for g in got] == [e[:2] + e[3:] for e in expected]
+    assert [g[2] for g in got] == [e[2] for e in expected]
