@@ -192,19 +192,21 @@ def latency_by_run(responses: DataFrame) -> DataFrame:
 
 def run_summary(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Per logged run: requests, pages, retried pages, how the log ends, and whether the scheduler agrees."""
-    requests = responses.select("run_id", "response_id").distinct().groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("requests")
+    # Copies of a response_id are identical lines, so each response_id sits in
+    # exactly one (run, page, attempt): one aggregation gives requests, pages
+    # and retries from a single read of four light columns.
+    per_attempt = responses.groupBy("run_id", "page", "attempt").agg(F.count_distinct("response_id").alias("_ids"))
+    per_page = per_attempt.groupBy("run_id", "page").agg(
+        F.count(F.lit(1)).alias("_attempts"), F.sum("_ids").alias("_ids")
     )
-    attempts = responses.select("run_id", "page", "attempt").distinct().groupBy("run_id", "page").agg(
-        F.count(F.lit(1)).alias("_attempts")
-    )
-    pages = attempts.groupBy("run_id").agg(
+    counts = per_page.groupBy("run_id").agg(
+        F.sum("_ids").cast("bigint").alias("requests"),
         F.count(F.lit(1)).alias("pages"),
         F.count(F.when(F.col("_attempts") > 1, 1)).alias("retried_pages"),
     )
     report = cutoff_report(responses)
     state = runs.select("run_id", "state")
-    joined = requests.join(pages, "run_id").join(report, "run_id").join(state, "run_id", "left")
+    joined = counts.join(report, "run_id").join(state, "run_id", "left")
     mismatch = (
         ((F.col("state") == F.lit("success")) & (F.col("end_reason") != F.lit(END)))
         | ((F.col("state") == F.lit("failed")) & (F.col("end_reason") == F.lit(END)))
