@@ -22,7 +22,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructType, Tim
 from pagelake.functions.pages import ERROR
 from pagelake.operators import clean, responses as resp, summary
 from pagelake.operators.quality import quarantine
-from pagelake.operators.runs import RUN_ORDER
+from pagelake.functions.ordering import smallest_per_key
+from pagelake.operators.runs import RUN_ORDER, merge_history, run_versions, version_history
 from pagelake.sources.storage import (
     exists,
     land_pages,
@@ -407,8 +408,6 @@ _MERGE_LOG = StructType.fromJson(
 
 def _latest_with_keys(rows: DataFrame) -> DataFrame:
     """Survivor per id with the columns a later merge needs (run time, page, raw country)."""
-    from pagelake.functions.ordering import smallest_per_key
-
     valid = rows.where(F.col("id").isNotNull() & F.col("country").isNotNull() & F.col("brewery_type").isNotNull())
     keyed = valid.withColumns({"_later": -F.unix_micros("scheduled_at"), "_higher": -F.col("run_id")})
     winners = smallest_per_key(
@@ -459,8 +458,6 @@ def update_history(landed: DataFrame, runs: DataFrame, history_root: str) -> int
     history is then rebuilt from every landed run. Each version is a new
     folder; the merge log names the current one.
     """
-    from pagelake.operators.runs import merge_history, run_versions, version_history
-
     spark = landed.sparkSession
     root = history_root.rstrip("/")
     log_path = f"{root}/_merged_runs"
