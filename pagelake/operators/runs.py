@@ -317,3 +317,13 @@ def snapshot_changes(gold: DataFrame, order: DataFrame, keys: Sequence[str], val
         before.cast("bigint").alias(f"previous_{value}"), now.cast("bigint").alias(value),
         (now - before).cast("bigint").alias("change"),
     ).where(F.col("change") != 0)
+
+
+def freshness_by_country(landed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per country of the latest valid records: breweries, how many of them the last run landed, and the share."""
+    latest = latest_valid_records(landed, runs)
+    last = latest_run_id(runs_in_both(landed, runs))
+    return latest.groupBy("country").agg(
+        F.count(F.lit(1)).alias("breweries"),
+        F.count(F.when(F.col("run_id") == last, 1)).alias("from_last_run"),
+    ).withColumn("share", (F.col("from_last_run") / F.col("breweries")).cast("double"))

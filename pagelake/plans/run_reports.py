@@ -195,3 +195,20 @@ SELECT coalesce(c.run_id, p.run_id) AS run_id,
        {", ".join(f"CASE WHEN c.id IS NOT NULL THEN c.{v} ELSE p.{v} END AS {v}" for v in _VALUES)}
 FROM cur c FULL JOIN prv p ON c.run_id = p.run_id AND c.id = p.id
 WHERE p.id IS NULL OR c.id IS NULL OR struct_pack({_C}) IS DISTINCT FROM struct_pack({_P})"""
+
+
+def silver_freshness_by_country(spark: SparkSession, tables: str) -> DataFrame:
+    """Per country, the share of breweries whose latest valid record comes from the last landed run."""
+    return ops.freshness_by_country(landed_records(spark, tables), harvest_runs(spark, tables))
+
+
+FRESHNESS_SQL = f"""
+WITH latest AS ({LATEST_VALID_RECORD_SQL}),
+last_run AS (
+  SELECT run_id FROM harvest_runs WHERE run_id IN (SELECT run_id FROM landed_records)
+  ORDER BY scheduled_at DESC, run_id DESC LIMIT 1
+)
+SELECT country, count(*) AS breweries,
+       count(*) FILTER (WHERE run_id = (SELECT run_id FROM last_run)) AS from_last_run,
+       CAST(count(*) FILTER (WHERE run_id = (SELECT run_id FROM last_run)) AS DOUBLE) / count(*) AS share
+FROM latest GROUP BY country"""
