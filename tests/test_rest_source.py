@@ -76,3 +76,14 @@ def test_http_requests_carry_a_timeout(monkeypatch):
     monkeypatch.setattr(rest, "_http_get", fake_get)
     rest.Client("http://api.invalid/breweries", {"timeoutSeconds": "10", "perPage": "50"}).get(3)
     assert seen == {"url": "http://api.invalid/breweries?page=3&per_page=50", "timeout": 10.0}
+
+
+def test_early_gap_is_still_the_cut_off(spark, scratch):
+    # Pages 1-2 and 4-9 hold data, page 3 is an early end marker, page 10 ends the listing.
+    answers = {p: (200, records(2, f"p{p}-")) for p in range(1, 10) if p != 3}
+    answers.update({3: (200, "[]"), 10: (200, "[]")})
+    url = serve(scratch, answers)
+    found = rest.find_end(rest.Client(url, {}), 1000)
+    assert found >= 3 and not rest.is_data(rest.Client(url, {}).get(found)[1])
+    accepted = accepted_fetch(fetch_pages(spark, [url], retries="0")).collect()
+    assert sorted(r.page for r in accepted) == [1, 2]
