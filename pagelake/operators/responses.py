@@ -351,3 +351,20 @@ def retry_outcomes(responses: DataFrame) -> DataFrame:
         ).alias("recovered_pages"),
         F.count(F.when(retried & (F.col("last.kind") == F.lit(ERROR)), 1)).alias("failed_after_retry"),
     )
+
+
+def page_size_profile(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run: accepted pages that hold exactly the requested number of records, fewer
+    (not counting the run's last accepted page) or more."""
+    latest = page_table(responses)
+    cut = cutoffs(latest)
+    pages = accepted(latest, cut).join(cut.select("run_id", "cutoff_page"), "run_id").join(
+        runs.select("run_id", "per_page"), "run_id"
+    )
+    last = F.col("page") == F.col("cutoff_page") - 1
+    return pages.groupBy("run_id", "per_page").agg(
+        F.count(F.lit(1)).alias("accepted_pages"),
+        F.count(F.when(F.col("records") == F.col("per_page"), 1)).alias("full_pages"),
+        F.count(F.when((F.col("records") < F.col("per_page")) & ~last, 1)).alias("short_pages"),
+        F.count(F.when(F.col("records") > F.col("per_page"), 1)).alias("long_pages"),
+    )

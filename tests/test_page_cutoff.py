@@ -120,3 +120,10 @@ def test_retry_outcomes(spark):
     ]
     got = [tuple(r) for r in resp.retry_outcomes(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert got == [(4, 3, 1, 1)]
+
+
+def test_page_size_profile(spark):
+    df = log(spark, 8, [(200, page(3)), (200, page(2)), (200, page(4)), (200, page(1)), (200, "[]")])
+    runs = spark.createDataFrame([(8, 3)], "run_id bigint, per_page int")
+    got = [tuple(r) for r in resp.page_size_profile(df, runs).collect()]
+    assert got == [(8, 3, 4, 1, 1, 1)]
