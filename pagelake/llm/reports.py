@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.llm import language, nearest, pieces, toxicity
+from pagelake.llm import jaccard, language, nearest, pieces, repeats, toxicity
 from pagelake.sources.tables import read_table
 
 
@@ -51,3 +51,15 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product."""
     vectors = nearest.whole_vectors(read_table(spark, tables_dir, "embeddings"), F.col("embedding"))
     return nearest.top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the size of its shingle set and the group of near duplicates it belongs to."""
+    return jaccard.near_duplicates(documents(spark, tables_dir))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many bytes stand in an earlier document too, in how many runs, and a digest of the rest."""
+    cut = repeats.cut_repeats(documents(spark, tables_dir).select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return cut.select("doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
