@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.llm import jaccard, language, nearest, pieces, repeats, toxicity
+from pagelake.llm import jaccard, language, mixing, nearest, pieces, repeats, toxicity
 from pagelake.sources.tables import read_table
 
 
@@ -63,3 +63,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = repeats.cut_repeats(documents(spark, tables_dir).select("doc_id", "text"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     return cut.select("doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its words and how many of them a mix of the sources by weight takes."""
+    mix = mixing.mix(documents(spark, tables_dir).select("doc_id", "source", "text"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
