@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.llm import jaccard, language, mixing, nearest, pieces, repeats, toxicity
+from pagelake.llm import fingerprints, jaccard, language, mixing, nearest, pieces, repeats, toxicity
 from pagelake.sources.tables import read_table
 
 
@@ -69,3 +69,8 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its words and how many of them a mix of the sources by weight takes."""
     mix = mixing.mix(documents(spark, tables_dir).select("doc_id", "source", "text"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its fingerprint and an edited version's, and how near that version and the next document are to it."""
+    return fingerprints.edited_neighbours(documents(spark, tables_dir))
