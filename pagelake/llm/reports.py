@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.llm import fingerprints, jaccard, language, mixing, nearest, pieces, repeats, toxicity
+from pagelake.llm import fingerprints, jaccard, language, mixing, nearest, pieces, pseudolikelihood, repeats, toxicity, wrappers
 from pagelake.sources.tables import read_table
 
 
@@ -74,3 +74,15 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its fingerprint and an edited version's, and how near that version and the next document are to it."""
     return fingerprints.edited_neighbours(documents(spark, tables_dir))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    found = wrappers.extract(read_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the log probability of all its tokens and their mean, from a network trained on the corpus."""
+    scored = pseudolikelihood.scored(documents(spark, tables_dir).select("doc_id", "text"))
+    return scored.select("doc_id", "n_tokens", "log_prob", (F.col("log_prob") / F.nullif("n_tokens", F.lit(0))).alias("mean_log_prob"))
