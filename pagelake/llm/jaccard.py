@@ -38,6 +38,8 @@ NUMERATOR, DENOMINATOR = 80, 100
 #: Elements that a signature should cover on average, so that unrelated sets rarely share one.
 COVERED = 3.4
 _WIDEST = 8
+#: 64-bit words of parity bits per set.
+PARITIES = 8
 
 
 @lru_cache(maxsize=1)
@@ -130,19 +132,33 @@ def set_hashes(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, mixed(sums[ends] - sums[ends - counts] + counts.astype(np.uint64)), np.uint64(0))
 
 
+def parities(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Per set, ``PARITIES`` 64-bit words: each bit tells whether an odd number of elements hash to it.
+
+    Two sets differ in at least as many elements as their words differ in bits.
+    """
+    owner = np.repeat(np.arange(len(counts)), counts)
+    bits = 64 * PARITIES
+    place = owner * bits + (hashes % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(place, minlength=len(counts) * bits).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).reshape(len(counts), PARITIES)
+
+
 def set_sizes(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and a hash of the whole shingle set, for every row."""
+    """doc_id, n_shingles, a hash of the whole shingle set and its parities, for every row."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, counts, hashes in shingle_sets(batch["text"]):
-                ids = batch["doc_id"].slice(first, len(counts))
+                ids, words = batch["doc_id"].slice(first, len(counts)), parities(counts, hashes)
+                parity = pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * PARITIES, pa.array(words.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(counts.astype(np.int64)), pa.array(set_hashes(counts, hashes).view(np.int64))],
-                    ["doc_id", "n_shingles", "set_hash"],
+                    [ids, pa.array(counts.astype(np.int64)), pa.array(set_hashes(counts, hashes).view(np.int64)), parity],
+                    ["doc_id", "n_shingles", "set_hash", "parity"],
                 )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, n_shingles long, set_hash long")
+    kinds = "doc_id long, n_shingles long, set_hash long, parity array<long>"
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, kinds)
 
 
 def signed_documents(documents: DataFrame) -> DataFrame:
@@ -163,7 +179,16 @@ def signed_documents(documents: DataFrame) -> DataFrame:
     return named.mapInArrow(sign, "signature long, doc_id long")
 
 
-def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def possible(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The pairs (a, b) that sizes and parities do not rule out; no similar pair is lost."""
+    a, b = (sizes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("parity").alias(f"p_{x}")) for x in "ab")
+    differ = sum(F.bit_count(F.col("p_a")[i].bitwiseXOR(F.col("p_b")[i])) for i in range(PARITIES))
+    # |a & b| >= 0.8 |a | b| leaves at most a ninth of both sizes outside the intersection
+    close = (differ * 9 <= F.col("n_a") + F.col("n_b")) & (F.least("n_a", "n_b") * DENOMINATOR >= F.greatest("n_a", "n_b") * NUMERATOR)
+    return pairs.join(a, "a").join(b, "b").where(close).select("a", "b").distinct()
+
+
+def similar(pairs: DataFrame, sizes: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough, by their exact shingle counts."""
 
     @F.arrow_udf("boolean")
@@ -175,6 +200,8 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             out.append(common > 0 and DENOMINATOR * common >= NUMERATOR * (len(a) + len(b) - common))
         return pa.array(out, pa.bool_())
 
+    pairs = possible(pairs, sizes).checkpoint()
+    texts = with_ids(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(left, "a").join(right, "b").where(enough("text_a", "text_b")).select("a", "b")
@@ -203,9 +230,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .select("signature", "doc_id", "first")
         .checkpoint()
     )
-    texts = with_ids(named, members.select("doc_id")).checkpoint()
     stars = members.where(F.col("doc_id") != F.col("first")).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-    links = equal.unionByName(similar(stars, texts)).checkpoint()
+    links = equal.unionByName(similar(stars, sizes, named)).checkpoint()
     found = components(links)
 
     placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
@@ -217,7 +243,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     one = mixed_signatures.select("signature", F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
     other = mixed_signatures.select("signature", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
     across = one.join(other, "signature").where(F.col("component_a") < F.col("component_b")).select("a", "b").distinct()
-    more = similar(across, texts).select("a", "b")
+    more = similar(across, sizes, named)
     found = components(links.unionByName(more))
     return (
         sizes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
