@@ -40,15 +40,26 @@ def is_success(status: Column | str) -> Column:
     return s.isNotNull() & s.between(200, 299)
 
 
+# A JSON string, and everything between its quotes.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def is_one_value(body: Column | str) -> Column:
+    """Whether the body is a single JSON value: nothing after it, and no single-quoted strings, which Spark's reader lets pass."""
+    b = _c(body)
+    single_quoted = F.when(b.contains("'"), F.regexp_replace(b, _STRING, "").contains("'")).otherwise(F.lit(False))
+    return F.coalesce((F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1) & ~single_quoted, F.lit(False))
+
+
 def array_length(body: Column | str) -> Column:
     """Elements of a JSON array body; NULL when the body is not a valid array."""
-    return F.json_array_length(_c(body))
+    return F.when(is_one_value(body), F.json_array_length(_c(body)))
 
 
 def _is_end_value(body: Column) -> Column:
     """Body is JSON ``{}`` or ``null`` (``[]`` is caught by ``array_length``)."""
     parsed = F.try_parse_json(body)
-    return F.is_variant_null(parsed) | (F.schema_of_variant(parsed) == F.lit("OBJECT<>"))
+    return is_one_value(body) & (F.is_variant_null(parsed) | (F.schema_of_variant(parsed) == F.lit("OBJECT<>")))
 
 
 def page_kind(status: Column | str, body: Column | str) -> Column:

@@ -94,7 +94,7 @@ def churn(landed: DataFrame, runs: DataFrame) -> DataFrame:
     )
     ids, prev_ids, same = (F.coalesce(F.col(c), F.lit(0)) for c in ("ids", "prev_ids", "common"))
     return out.select(
-        "run_id", "prev_run_id", ids.cast("bigint").alias("ids"),
+        "run_id", F.col("prev_run_id").alias("previous_run_id"), ids.cast("bigint").alias("ids"),
         (ids - same).cast("bigint").alias("added"), (prev_ids - same).cast("bigint").alias("removed"),
     )
 

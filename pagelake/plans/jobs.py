@@ -257,11 +257,20 @@ _PROGRESS = StructType.fromJson(
 )
 
 
-def finished_stages(spark: SparkSession, progress: str, run_id: int) -> list[str]:
+def log_lines(responses: DataFrame) -> str:
+    """A fingerprint of a run's distinct log lines, to notice when later lines change the run."""
+    line = F.xxhash64("response_id", "page", "attempt", "http_status", "body")
+    return str(responses.agg(F.sum_distinct(line.cast("decimal(38,0)"))).first()[0])
+
+
+def finished_stages(spark: SparkSession, progress: str, run_id: int, lines: str | None = None) -> list[str]:
+    """Stages finished for the run, in order; none if they were computed from other log lines."""
     done = read_if_exists(spark, progress, _PROGRESS, "json")
     if done is None:
         return []
-    names = {r["stage"] for r in done.where(F.col("run_id") == F.lit(run_id)).collect()}
+    names = {r["stage"]: r["rows"] for r in done.where(F.col("run_id") == F.lit(run_id)).collect()}
+    if lines is not None and names.get("input", lines) != lines:
+        return []
     finished = []
     for stage in STAGES:
         if stage not in names:
@@ -270,8 +279,10 @@ def finished_stages(spark: SparkSession, progress: str, run_id: int) -> list[str
     return finished
 
 
-def record_progress(spark: SparkSession, progress: str, run_id: int, stages: list[StageReport]) -> None:
+def record_progress(spark: SparkSession, progress: str, run_id: int, stages: list[StageReport], lines: str | None = None) -> None:
     rows = [(run_id, s.stage, json.dumps(s.rows)) for s in stages]
+    if lines is not None:
+        rows.append((run_id, "input", lines))
     write_table(spark.createDataFrame(rows, _PROGRESS).coalesce(1), progress, fmt="json")
 
 
@@ -286,7 +297,7 @@ def refresh(
 
     Each stage replaces its folder whole, so whatever an earlier attempt left
     there (stale pages, vanished countries, old gold files) is gone once the
-    stage has run. After each stage a progress record is written; with
+    stage has run. Progress counts only for the log lines it was computed from. After each stage a progress record is written; with
     ``resume`` a rerun skips the stages already finished for the same run and
     begins at the first unfinished one. A stage's folder is written only by
     that stage, so a finished stage's output is complete.
@@ -294,20 +305,23 @@ def refresh(
     spark = responses.sparkSession
     run_id = default_run(responses) if run_id is None else run_id
     paths = lake_paths(lake)
-    done = finished_stages(spark, paths["progress"], run_id) if resume else []
+    one = responses.where(F.col("run_id") == F.lit(run_id))
+    lines = log_lines(one)
+    done = finished_stages(spark, paths["progress"], run_id, lines) if resume else []
     began = STAGES[len(done)] if len(done) < len(STAGES) else "done"
     reports: list[StageReport] = [StageReport(s) for s in done]
     if "ingest" not in done:
-        one = responses.where(F.col("run_id") == F.lit(run_id))
+        # whatever the record says is outdated once bronze is being replaced
+        record_progress(spark, paths["progress"], run_id, [], lines)
         reports.append(ingest(one, paths["bronze"], on_error, partition_by=("page",)))
-        record_progress(spark, paths["progress"], run_id, reports)
+        record_progress(spark, paths["progress"], run_id, reports, lines)
     if "curate" not in done:
         bronze = scan_pages(spark, paths["bronze"]) if exists(spark, paths["bronze"]) else spark.createDataFrame([], BREWERIES.schema)
         reports.append(curate(bronze, paths["silver"]))
-        record_progress(spark, paths["progress"], run_id, reports)
+        record_progress(spark, paths["progress"], run_id, reports, lines)
     if "summarise" not in done:
         reports.append(summarise(spark, paths["silver"], paths["gold"]))
-        record_progress(spark, paths["progress"], run_id, reports)
+        record_progress(spark, paths["progress"], run_id, reports, lines)
     return RefreshReport(run_id, began, reports, paths["bronze"], paths["silver"], paths["gold"])
 
 

@@ -32,7 +32,7 @@ common AS (
   JOIN sets a ON a.run_id = o.run_id JOIN sets b ON b.run_id = o.prev_run_id AND b.id = a.id
   GROUP BY o.run_id
 )
-SELECT o.run_id, o.prev_run_id, coalesce(s.n, 0) AS ids,
+SELECT o.run_id, o.prev_run_id AS previous_run_id, coalesce(s.n, 0) AS ids,
        coalesce(s.n, 0) - coalesce(c.n, 0) AS added, coalesce(p.n, 0) - coalesce(c.n, 0) AS removed
 FROM ordered o LEFT JOIN sizes s ON s.run_id = o.run_id LEFT JOIN sizes p ON p.run_id = o.prev_run_id
 LEFT JOIN common c ON c.run_id = o.run_id

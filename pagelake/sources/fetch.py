@@ -10,6 +10,10 @@ from pagelake.sources import rest
 from pagelake.sources.lake import shared_root
 
 
+class IncompleteListing(RuntimeError):
+    """A listing ended on a page that failed or is missing, not on an end marker."""
+
+
 def fetch_pages(spark: SparkSession, urls: list[str], **options: str) -> DataFrame:
     """Pages of each listing in ``urls`` fetched in parallel, one row per page.
 
@@ -25,11 +29,21 @@ def fetch_pages(spark: SparkSession, urls: list[str], **options: str) -> DataFra
     return reader.load().checkpoint(eager=True)
 
 
-def accepted_fetch(pages: DataFrame) -> DataFrame:
-    """Each listing's accepted pages: page, attempts made, records and body, cut at the first non-data page."""
+def accepted_fetch(pages: DataFrame, on_error: str = "stop") -> DataFrame:
+    """Each listing's accepted pages: page, attempts made, records and body, cut at the first non-data page.
+
+    With ``on_error="raise"``, a listing cut off by a failed or missing page
+    raises ``IncompleteListing`` instead of giving its first pages only.
+    """
+    if on_error not in ("stop", "raise"):
+        raise ValueError(f"on_error must be stop or raise, not {on_error!r}")
     as_log = pages.select(
         F.col("listing").alias("run_id"), "page", "attempt",
-        F.xxhash64("listing", "page", "attempt").alias("response_id"), "http_status", "body",
+        F.concat_ws(" ", "listing", "page", "attempt").alias("response_id"), "http_status", "body",
     )
-    accepted = resp.with_bodies(resp.accepted(resp.page_table(as_log)), as_log)
+    table = resp.page_table(as_log)
+    cut = resp.cutoffs(table)
+    if on_error == "raise" and (failed := cut.where(F.col("end_reason") != "end").first()):
+        raise IncompleteListing(f"{failed['run_id']}: page {failed['cutoff_page']} is {failed['end_reason']}")
+    accepted = resp.with_bodies(resp.accepted(table, cut), as_log)
     return accepted.select(F.col("run_id").alias("listing"), "page", "attempt", "http_status", "records", "body")

@@ -31,6 +31,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -116,29 +117,37 @@ def is_data(got: Fetched) -> bool:
     return isinstance(value, list) and len(value) > 0
 
 
+def may_go_on(got: Fetched) -> bool:
+    """Whether the listing may have more pages: the page is data, or failed in a way that says nothing about its end."""
+    return is_data(got) or got.status is None or got.status in RETRY_STATUSES
+
+
 def find_end(client: Client, max_pages: int) -> int:
-    """A page that is not data with data on the page before it (or ``max_pages``).
+    """A page that ends the listing, with none known to end it before.
 
-    Doubling, then bisection: about 2 * log2(pages) requests.
+    Doubling, then bisection: about 2 * log2(pages) requests. A page that fails
+    even after its retries counts as part of the listing, so it is fetched again
+    and shows up as failed rather than cutting the listing short. Raises if no
+    end is found up to ``max_pages``.
     """
     low, high = 0, 1
-    while high <= max_pages:
-        if not is_data(client.get(high)[1]):
-            break
+    while may_go_on(client.get(high)[1]):
         low, high = high, high * 2
-    else:
-        return max_pages
+        if low >= max_pages:
+            raise RuntimeError(f"{client.url}: no end of the listing up to page {low}; raise maxPages or give pages")
     while high - low > 1:
         mid = (low + high) // 2
-        if not is_data(client.get(mid)[1]):
-            high = mid
-        else:
+        if may_go_on(client.get(mid)[1]):
             low = mid
+        else:
+            high = mid
     return high
 
 
 class PageRange(InputPartition):
-    def __init__(self, listing: str, first: int, last: int):
+    """Pages ``first`` to ``last`` of a listing; without ``last``, up to its first page that is not data."""
+
+    def __init__(self, listing: str, first: int, last: int | None):
         self.listing, self.first, self.last = listing, first, last
 
 
@@ -152,6 +161,9 @@ class PagedApiReader(DataSourceReader):
 
     def partitions(self) -> list[PageRange]:
         parts = []
+        if self.pages is None and len(self.urls) > 1:
+            # each listing is walked on an executor until it ends; the driver asks for nothing
+            return [PageRange(url, 1, None) for url in self.urls]
         for url in self.urls:
             last = self.pages if self.pages is not None else find_end(Client(url, self.options), self.max_pages)
             for first in range(1, last + 1, self.pages_per_partition):
@@ -160,9 +172,12 @@ class PagedApiReader(DataSourceReader):
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
         client = Client(partition.listing, self.options)
-        for page in range(partition.first, partition.last + 1):
+        pages = count(partition.first) if partition.last is None else range(partition.first, partition.last + 1)
+        for page in pages:
             attempt, got = client.get(page)
             yield (partition.listing, page, attempt, got.status, got.body, got.error)
+            if partition.last is None and not is_data(got):
+                break
 
 
 class PagedApiDataSource(DataSource):

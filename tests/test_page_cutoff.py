@@ -9,6 +9,8 @@ import json
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from pagelake.functions.pages import error_kind, page_kind
 from pagelake.operators import responses as resp
 from pagelake.plans import jobs
@@ -127,3 +129,10 @@ def test_page_size_profile(spark):
     runs = spark.createDataFrame([(8, 3)], "run_id bigint, per_page int")
     got = [tuple(r) for r in resp.page_size_profile(df, runs).collect()]
     assert got == [(8, 3, 4, 1, 1, 1)]
+
+
+def test_a_body_must_be_one_json_value(spark):
+    bodies = ['[{"id":"a"}] trailing', "[{'id':'a'}]", "[] x", "{} x", '[{"id":"it\'s"}]', "[] []", '[{"id":"a","id":"b"}]', ' [] ']
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    kinds = [r[0] for r in df.orderBy("i").select(page_kind(F.lit(200), "body")).collect()]
+    assert kinds == ["error", "error", "error", "error", "data", "error", "data", "end"]

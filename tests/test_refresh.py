@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pagelake.operators import clean, responses as resp, summary
@@ -68,3 +69,24 @@ def test_rerun_resumes_after_the_last_finished_stage(spark, scratch):
     assert same(jobs.read_gold(spark, resumed.gold), expected_gold(spark, responses, 2))
     assert jobs.refresh(responses, lake, run_id=2).began_at == "done"
     assert jobs.refresh(responses, lake, run_id=1).began_at == "ingest"
+
+
+def test_progress_of_another_run_or_other_lines_is_not_trusted(spark, scratch):
+    """The log lines are made up for this test."""
+    def log(*rows):
+        return spark.createDataFrame(
+            [(i, run, page, 1, 200, body) for i, (run, page, body) in enumerate(rows)],
+            "response_id long, run_id long, page int, attempt int, http_status int, body string",
+        )
+
+    one = '[{"id":"a","brewery_type":"micro","country":"Chile"}]'
+    two = '[{"id":"b","brewery_type":"nano","country":"Peru"}]'
+    first = log((1, 1, one), (1, 2, "[]"), (2, 1, two), (2, 2, "[]"))
+    jobs.refresh(first, scratch, run_id=1)
+    assert jobs.refresh(first, scratch, run_id=1).began_at == "done"
+    more = log((1, 1, one), (1, 2, two), (1, 3, "[]"))
+    assert jobs.refresh(more, scratch, run_id=1).began_at == "ingest"
+    assert sum(r["count"] for r in jobs.read_gold(spark, jobs.lake_paths(scratch)["gold"]).collect()) == 2
+    with pytest.raises(Exception):
+        jobs.refresh(log((2, 1, "<html/>"), (2, 2, "x")), scratch, run_id=2, on_error="raise")
+    assert jobs.refresh(more, scratch, run_id=1).began_at == "ingest"

@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from pagelake.sources import rest
-from pagelake.sources.fetch import accepted_fetch, fetch_pages
+from pagelake.sources.fetch import IncompleteListing, accepted_fetch, fetch_pages
 
 
 def serve(folder: str, answers: dict[int, tuple[int, str]]) -> str:
@@ -87,3 +89,19 @@ def test_early_gap_is_still_the_cut_off(spark, scratch):
     assert found >= 3 and not rest.is_data(rest.Client(url, {}).get(found)[1])
     accepted = accepted_fetch(fetch_pages(spark, [url], retries="0")).collect()
     assert sorted(r.page for r in accepted) == [1, 2]
+
+
+def test_a_failed_probe_does_not_end_the_listing(spark, scratch):
+    answers = {p: (200, records(2, f"p{p}-")) for p in range(1, 21)} | {8: (503, "busy"), 21: (200, "[]")}
+    url = serve(scratch, answers)
+    assert rest.find_end(rest.Client(url, {"retries": "0"}), 1000) == 21
+    pages = fetch_pages(spark, [url], retries="0")
+    assert pages.count() == 21
+    with pytest.raises(IncompleteListing):
+        accepted_fetch(pages, on_error="raise")
+
+
+def test_a_listing_beyond_the_page_limit_raises(scratch):
+    url = serve(scratch, {p: (200, records(1)) for p in range(1, 20)})
+    with pytest.raises(RuntimeError, match="no end"):
+        rest.find_end(rest.Client(url, {}), 4)
