@@ -196,8 +196,11 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     shared_root(documents.sparkSession)
     columns = [c for c in documents.columns if c not in ("n_removed", "n_spans", "kept")]
     last = F.lit((1 << 63) - 1)
-    keyed = documents.select(*columns, F.coalesce(F.col("doc_id").cast("long"), last).alias("_id"), F.xxhash64("text").alias("_key"))
-    runs = find_repeats(keyed.select(F.col("_id").alias("doc_id"), F.col("_key").alias("text_key"), "text"))
+    # the input's own columns travel as one, so that none can clash with a helper column
+    keyed = documents.select(
+        F.struct(*columns).alias("_row"), F.coalesce(F.col("doc_id").cast("long"), last).alias("_id"), F.xxhash64("text").alias("_key")
+    )
+    runs = find_repeats(keyed.select(F.col("_id").alias("doc_id"), F.col("_key").alias("text_key"), "_row.text"))
     runs = runs.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("runs").alias("_runs"))
 
     @F.arrow_udf(_CUT)
@@ -211,11 +214,11 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     # texts without repeats need no join, so they are never shuffled
     flagged = flag_ids(keyed, runs, "_found", "_id")
     whole = flagged.where(~F.col("_found")).select(
-        *columns, F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"),
-        F.coalesce("text", F.lit("")).cast("binary").alias("kept"),
+        "_row.*", F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"),
+        F.coalesce("_row.text", F.lit("")).cast("binary").alias("kept"),
     )
-    shorter = flagged.where("_found").join(runs, ["_id", "_key"], "left").withColumn("_cut", cut("text", "_runs"))
-    return whole.unionByName(shorter.select(*columns, "_cut.n_removed", "_cut.n_spans", "_cut.kept"))
+    shorter = flagged.where("_found").join(runs, ["_id", "_key"], "left").withColumn("_cut", cut("_row.text", "_runs"))
+    return whole.unionByName(shorter.select("_row.*", "_cut.n_removed", "_cut.n_spans", "_cut.kept"))
 
 
 def keep_first_passages(documents: DataFrame) -> DataFrame:
