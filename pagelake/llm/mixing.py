@@ -80,9 +80,12 @@ def tilts(lengths: DataFrame, targets: DataFrame) -> DataFrame:
         miss = F.log(F.greatest("words", F.lit(1e-300))) - F.log("target")
         low = F.when(miss < 0, F.col("tilt")).otherwise(F.col("low"))
         high = F.when(miss > 0, F.col("tilt")).otherwise(F.col("high"))
-        newton = F.col("tilt") - miss * F.col("words") / F.nullif("slope", F.lit(0.0))
+        # a step may at most about double the tilt, as flat stretches of the curve would send it far off
+        most = 1 + F.abs("tilt")
+        step = miss * F.col("words") / F.nullif("slope", F.lit(0.0))
+        newton = F.col("tilt") - F.greatest(-most, F.least(most, step))
         moved = F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
-        near = F.coalesce(F.abs(miss) < 1e-6, F.lit(True))
+        near = F.col("done") | (F.abs(miss) < 1e-4)  # rounding to whole copies makes up for the rest
         state = state.join(taken, "place", "left").select(
             "place", "target", "mean", F.when(near, F.col("tilt")).otherwise(moved).alias("tilt"),
             low.alias("low"), high.alias("high"), near.alias("done"),
