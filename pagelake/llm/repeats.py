@@ -12,7 +12,9 @@ corpus is parsed first:
 * only phrases whose trigger stands in several documents can hold repeats. They
   meet by trigger. There, the suffixes of the *distinct* phrases (the dictionary)
   are put in order by their first ``LENGTH`` bytes, and the parse, which
-  tells the documents of each phrase, gives the first document of each suffix.
+  tells the documents of each phrase, gives the first document of each suffix;
+* a trigger that very many documents have does not meet in one place: the
+  strings of its phrases are aggregated one by one.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ LENGTH = 50
 GRAM = 20
 #: Phrases that one task orders at a time, about.
 PHRASES = 50_000
+#: Documents up to which the phrases of one trigger are ordered together.
+TOGETHER = 100_000
 _TRIGGER_BITS = np.uint64(16)
 
 
@@ -81,8 +85,19 @@ def triggers(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(find, "trigger long, doc_id long")
 
 
-def shared_phrases(texts: DataFrame) -> DataFrame:
-    """trigger, doc_id, text_key, start and bytes of the phrases whose trigger is in the row's ``shared`` triggers."""
+def distinct_phrases(text: np.ndarray, trigger: np.ndarray, start: np.ndarray, body: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """One row number per distinct phrase of each text, and all starts of that phrase in the text."""
+    same = text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + trigger
+    if len(np.unique(same)) == len(same):
+        return np.arange(len(same)), pa.ListArray.from_arrays(np.arange(len(same) + 1, dtype=np.int32), pa.array(start))
+    codes = body.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((codes, text))
+    heads = np.flatnonzero((np.diff(text[order], prepend=-1) != 0) | (np.diff(codes[order], prepend=-1) != 0))
+    return order[heads], pa.ListArray.from_arrays(np.append(heads, len(order)).astype(np.int32), pa.array(start[order]))
+
+
+def shared_phrases(texts: DataFrame, shared_triggers: str) -> DataFrame:
+    """trigger, doc_id, text_key, starts and bytes of each text's distinct phrases with a trigger in the column ``shared_triggers``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,53 +111,81 @@ def shared_phrases(texts: DataFrame) -> DataFrame:
                 ends = np.concatenate(([0], np.cumsum(size)))
                 joined = data[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
                 body = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(joined)])
+                once, starts = distinct_phrases(text, found, start - offsets[text], body)
+                found, text = found[once], text[once]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(ids[begin + text]), pa.array(keys[begin + text]), pa.array(start - offsets[text]), body],
-                    ["trigger", "doc_id", "text_key", "start", "phrase"],
+                    [pa.array(found.view(np.int64)), pa.array(ids[begin + text]), pa.array(keys[begin + text]), starts, body.take(pa.array(once))],
+                    ["trigger", "doc_id", "text_key", "starts", "phrase"],
                 )
 
-    return texts.select("doc_id", "text_key", "text", "shared").mapInArrow(cut, "trigger long, doc_id long, text_key long, start long, phrase binary")
+    kinds = "trigger long, doc_id long, text_key long, starts array<long>, phrase binary"
+    return texts.select("doc_id", "text_key", "text", F.col(shared_triggers).alias("shared")).mapInArrow(cut, kinds)
+
+
+def strings(bodies: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Phrase number, place in the phrase and content hash of every string of ``LENGTH`` bytes."""
+    bodies = bodies.to_pylist()
+    size = np.array([len(x) for x in bodies], np.int64)
+    data = np.frombuffer(b"".join(bodies), np.uint8)
+    count = size - LENGTH + 1
+    owner = np.repeat(np.arange(len(size)), count)
+    place = np.arange(len(owner)) - (np.cumsum(count) - count)[owner]
+    at = (np.cumsum(size) - size)[owner] + place
+    sums, inverse = prefix_hashes(data)
+    return owner, place, (sums[at + LENGTH] - sums[at]) * inverse[at]
+
+
+_RUNS = "doc_id long, text_key long, starts array<long>, start long, stop long"
 
 
 def repeated_runs(group: pa.Table) -> pa.Table:
-    """doc_id, text_key, start and stop of the bytes that the phrases of a group share with a smaller doc_id."""
-    doc, start = group["doc_id"].to_numpy(), group["start"].to_numpy()
+    """The bytes, from start to stop after each of ``starts``, that the phrases of a group share with a smaller doc_id."""
+    doc = group["doc_id"].to_numpy()
     # the dictionary: each distinct phrase once, with the first document that has it
     entries = group["phrase"].combine_chunks().dictionary_encode()
     entries = entries.combine_chunks() if isinstance(entries, pa.ChunkedArray) else entries
     entry = entries.indices.to_numpy()
-    size = np.array([len(x) for x in entries.dictionary.to_pylist()], np.int64)
-    data = np.frombuffer(b"".join(entries.dictionary.to_pylist()), np.uint8)
-    first_doc = np.full(len(size), np.iinfo(np.int64).max)
+    first_doc = np.full(len(entries.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(first_doc, entry, doc)
     # its suffixes of full length, ordered by content
-    base, suffixes = np.cumsum(size) - size, size - LENGTH + 1
+    owner, _, content = strings(entries.dictionary)
+    suffixes = np.bincount(owner, minlength=len(first_doc))
     begin = np.cumsum(suffixes) - suffixes
-    owner = np.repeat(np.arange(len(size)), suffixes)
-    at = base[owner] + np.arange(len(owner)) - begin[owner]
-    sums, inverse = prefix_hashes(data)
-    content = (sums[at + LENGTH] - sums[at]) * inverse[at]
     order = np.argsort(content, kind="stable")
     heads = np.flatnonzero(np.diff(content[order], prepend=~content[order[:1]]) != 0)
     earliest = np.empty(len(order), np.int64)
     earliest[order] = np.repeat(np.minimum.reduceat(first_doc[owner[order]], heads), np.diff(np.append(heads, len(order))))
-    # back to the parse: every occurrence of a phrase, against its own document
+    # back to the parse: every phrase of a document, against that document
     rows = np.repeat(np.arange(len(doc)), suffixes[entry])
     place = np.arange(len(rows)) - np.repeat(np.cumsum(suffixes[entry]) - suffixes[entry], suffixes[entry])
     repeated = earliest[begin[entry[rows]] + place] < doc[rows]
     rows, place = rows[repeated], place[repeated]
     opens = (np.diff(rows, prepend=-1) != 0) | (np.diff(place, prepend=-2) != 1)
     closes = np.append(opens[1:], True) if len(opens) else opens
-    where = start[rows]
-    return pa.table({"doc_id": doc[rows[opens]], "text_key": group["text_key"].to_numpy()[rows[opens]], "start": (where + place)[opens], "stop": (where + place)[closes] + LENGTH})
+    found = group.select(["doc_id", "text_key", "starts"]).take(pa.array(rows[opens]))
+    return found.append_column("start", pa.array(place[opens])).append_column("stop", pa.array(place[closes] + LENGTH))
+
+
+def common_runs(found: DataFrame) -> DataFrame:
+    """The same runs as ``repeated_runs``, for phrases too many to meet in one place: one run per repeated string."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, place, content = strings(batch["phrase"])
+            rows = batch.select(["doc_id", "text_key", "starts"]).take(pa.array(owner))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(place), pa.array(content.view(np.int64))], [*rows.schema.names, "start", "content"])
+
+    single = found.mapInArrow(split, "doc_id long, text_key long, starts array<long>, start long, content long").checkpoint()
+    earliest = single.groupBy("content").agg(F.min("doc_id").alias("first"))
+    repeated = single.join(earliest, "content").where(F.col("first") < F.col("doc_id"))
+    return repeated.select("doc_id", "text_key", "starts", "start", (F.col("start") + LENGTH).alias("stop"))
 
 
 def without_runs(text: str | None, runs: list[dict]) -> tuple[int, int, bytes]:
     """Bytes removed, maximal removed runs, and the remaining bytes."""
     data = (text or "").encode()
     kept, removed, spans, at = [], 0, 0, -1
-    for run in sorted((r["start"], r["stop"]) for r in runs):
-        begin, stop = run
+    for begin, stop in sorted((phrase + r["start"], phrase + r["stop"]) for r in runs for phrase in r["starts"]):
         if begin > at:
             kept.append(data[max(at, 0) : begin])
             spans += 1
@@ -157,8 +200,8 @@ def without_runs(text: str | None, runs: list[dict]) -> tuple[int, int, bytes]:
 _CUT = "n_removed long, n_spans long, kept binary"
 
 
-def find_repeats(texts: DataFrame) -> DataFrame:
-    """doc_id, text_key and ``runs`` (start, stop) of the repeated bytes of every text that has any.
+def find_repeats(texts: DataFrame, together: int = TOGETHER) -> DataFrame:
+    """doc_id, text_key and ``runs`` (starts, start, stop) of the repeated bytes of every text that has any.
 
     ``texts`` has doc_id, text_key (a hash that tells apart the texts of a repeated doc_id) and text.
     """
@@ -166,32 +209,36 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     digests = long_ones.select("doc_id", "text_key", F.octet_length("text").alias("stop"), F.sha2("text", 256).alias("digest")).checkpoint()
     earliest = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = digests.join(earliest, "digest").where(F.col("first") < F.col("doc_id"))
-    whole = copies.select("doc_id", "text_key", F.lit(0).cast("long").alias("start"), F.col("stop").cast("long")).distinct()
+    whole = copies.select("doc_id", "text_key", F.array(F.lit(0).cast("long")).alias("starts"), F.lit(0).cast("long").alias("start"), F.col("stop").cast("long")).distinct()
     fresh = with_ids(long_ones, earliest.select(F.col("first").alias("doc_id")))
 
-    together = Window.partitionBy("trigger")
+    same = Window.partitionBy("trigger")
+    few = F.col("documents") <= together
     shared = (
         triggers(fresh)
-        .withColumns({"low": F.min("doc_id").over(together), "high": F.max("doc_id").over(together)})
+        .withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same), "documents": F.count("doc_id").over(same)})
         .where(F.col("low") != F.col("high"))
         .groupBy("doc_id")
-        .agg(F.collect_set("trigger").alias("shared"))
+        .agg(F.collect_set(F.when(few, F.col("trigger"))).alias("shared"), F.collect_set(F.when(~few, F.col("trigger"))).alias("common"))
         .checkpoint()
     )
-    count = shared.agg(F.coalesce(F.sum(F.size("shared")), F.lit(0))).first()[0]
+    count, common = shared.agg(*[F.coalesce(F.sum(F.size(x)), F.lit(0)) for x in ("shared", "common")]).first()
     bucket = F.pmod("trigger", F.lit(count // PHRASES + 1)).alias("bucket")
-    found = shared_phrases(fresh.join(shared, "doc_id")).groupBy(bucket).applyInArrow(
-        repeated_runs, "doc_id long, text_key long, start long, stop long"
-    )
-    return found.unionByName(whole).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("runs")).checkpoint()
+    cut = fresh.join(shared, "doc_id")
+    found = whole.unionByName(shared_phrases(cut, "shared").groupBy(bucket).applyInArrow(repeated_runs, _RUNS))
+    if common:
+        found = found.unionByName(common_runs(shared_phrases(cut.where(F.size("common") > 0), "common")))
+    return found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("starts", "start", "stop")).alias("runs")).checkpoint()
 
 
-def cut_repeats(documents: DataFrame) -> DataFrame:
+def cut_repeats(documents: DataFrame, together: int = TOGETHER) -> DataFrame:
     """The documents with ``n_removed``, ``n_spans`` and ``kept``, the UTF-8 bytes that remain of ``text``.
 
     Null texts count as empty. Repeats within one document stay, as do those
     among rows of one doc_id; a row without doc_id counts as later than all
-    others. Columns of those three names in the input are replaced.
+    others. Columns of those three names in the input are replaced. ``together``
+    is the number of documents up to which one trigger's phrases are ordered in
+    one task; it does not change the result.
     """
     shared_root(documents.sparkSession)
     columns = [c for c in documents.columns if c not in ("n_removed", "n_spans", "kept")]
@@ -200,7 +247,7 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     keyed = documents.select(
         F.struct(*columns).alias("_row"), F.coalesce(F.col("doc_id").cast("long"), last).alias("_id"), F.xxhash64("text").alias("_key")
     )
-    runs = find_repeats(keyed.select(F.col("_id").alias("doc_id"), F.col("_key").alias("text_key"), "_row.text"))
+    runs = find_repeats(keyed.select(F.col("_id").alias("doc_id"), F.col("_key").alias("text_key"), "_row.text"), together)
     runs = runs.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("runs").alias("_runs"))
 
     @F.arrow_udf(_CUT)

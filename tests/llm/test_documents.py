@@ -33,7 +33,8 @@ def rows():
             words[rng.randrange(len(words))] = "changed"
         texts.append(" ".join(words))
     passage = prose(rng, 40)
-    texts += [prose(rng, 30) + " " + passage, passage + "\n" + prose(rng, 20), texts[3], texts[3], "", None, " \t\n", "é" * 40, "Ab cd", "aB  CD", prose(rng, 9000)]
+    texts += [prose(rng, 25) + " " + passage, prose(rng, 30) + " " + passage, passage + "\n" + prose(rng, 20), texts[3], texts[3], "", None, " \t\n", "é" * 40, "Ab cd", "aB  CD", prose(rng, 9000)]
+    texts += ["over and over. " * 60, "again " + "over and over. " * 30]
     order = list(range(len(texts)))
     rng.shuffle(order)
     made = [(k * 3, texts[i], "en", rng.choice(("a", "b", "c", None)), None, "x", "y", "z") for k, i in enumerate(order)]
@@ -80,8 +81,9 @@ def test_repeats_match_a_byte_by_byte_search(documents, rows, nothing):
             if first.setdefault(data[i : i + 50], doc) < doc:
                 gone[i : i + 50] = b"\1" * 50
         want[doc] = (sum(gone), len(re.findall(b"\1+", bytes(gone))), bytes(b for b, g in zip(data, gone) if not g))
-    got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.cut_repeats(documents).collect()}
-    assert got == want
+    for together in (repeats.TOGETHER, 2):  # the second leaves common phrases to be aggregated string by string
+        got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.cut_repeats(documents, together).collect()}
+        assert got == want
     assert repeats.cut_repeats(nothing).count() == 0
     assert repeats.keep_first_passages(documents).columns == documents.columns
 
