@@ -181,32 +181,35 @@ def common_runs(found: DataFrame) -> DataFrame:
     return repeated.select("doc_id", "text_key", "starts", "start", (F.col("start") + LENGTH).alias("stop"))
 
 
+def maximal_runs(runs: list[dict]) -> list[dict]:
+    """The disjoint byte ranges (start, stop) that the runs cover together, in order."""
+    out: list[dict] = []
+    for start, stop in sorted((phrase + r["start"], phrase + r["stop"]) for r in runs for phrase in r["starts"]):
+        if out and start <= out[-1]["stop"]:
+            out[-1]["stop"] = max(out[-1]["stop"], stop)
+        else:
+            out.append({"start": start, "stop": stop})
+    return out
+
+
 def without_runs(text: str | None, runs: list[dict]) -> tuple[int, int, bytes]:
-    """Bytes removed, maximal removed runs, and the remaining bytes."""
+    """Bytes removed, removed runs, and the remaining bytes."""
     data = (text or "").encode()
-    kept, removed, spans, at = [], 0, 0, -1
-    for begin, stop in sorted((phrase + r["start"], phrase + r["stop"]) for r in runs for phrase in r["starts"]):
-        if begin > at:
-            kept.append(data[max(at, 0) : begin])
-            spans += 1
-            at = begin
-        if stop > at:
-            removed += stop - at
-            at = stop
-    kept.append(data[max(at, 0) :])
-    return removed, spans, b"".join(kept)
+    begins, ends = [0, *(r["stop"] for r in runs)], [*(r["start"] for r in runs), len(data)]
+    kept = b"".join(data[begin:end] for begin, end in zip(begins, ends))
+    return len(data) - len(kept), len(runs), kept
 
 
 _CUT = "n_removed long, n_spans long, kept binary"
 
 
 def find_repeats(texts: DataFrame, together: int = TOGETHER) -> DataFrame:
-    """doc_id, text_key and ``runs`` (starts, start, stop) of the repeated bytes of every text that has any.
+    """doc_id, text_key and ``runs`` (start, stop), the maximal runs of repeated bytes, of every text that has any.
 
     ``texts`` has doc_id, text_key (a hash that tells apart the texts of a repeated doc_id) and text.
     """
     long_ones = texts.where(F.octet_length("text") >= LENGTH)
-    digests = long_ones.select("doc_id", "text_key", F.octet_length("text").alias("stop"), F.sha2("text", 256).alias("digest")).checkpoint()
+    digests = long_ones.select("doc_id", "text_key", F.octet_length("text").alias("stop"), F.unhex(F.sha2("text", 256)).alias("digest")).checkpoint()
     earliest = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = digests.join(earliest, "digest").where(F.col("first") < F.col("doc_id"))
     whole = copies.select("doc_id", "text_key", F.array(F.lit(0).cast("long")).alias("starts"), F.lit(0).cast("long").alias("start"), F.col("stop").cast("long")).distinct()
@@ -224,11 +227,19 @@ def find_repeats(texts: DataFrame, together: int = TOGETHER) -> DataFrame:
     )
     count, common = shared.agg(*[F.coalesce(F.sum(F.size(x)), F.lit(0)) for x in ("shared", "common")]).first()
     bucket = F.pmod("trigger", F.lit(count // PHRASES + 1)).alias("bucket")
-    cut = fresh.join(shared, "doc_id")
-    found = whole.unionByName(shared_phrases(cut, "shared").groupBy(bucket).applyInArrow(repeated_runs, _RUNS))
+    cut = with_ids(fresh, shared).join(shared, "doc_id")
+    met = shared_phrases(cut, "shared").select(bucket, "doc_id", "text_key", "starts", "phrase").groupBy("bucket")
+    found = whole.unionByName(met.applyInArrow(repeated_runs, _RUNS))
     if common:
         found = found.unionByName(common_runs(shared_phrases(cut.where(F.size("common") > 0), "common")))
-    return found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("starts", "start", "stop")).alias("runs")).checkpoint()
+    runs = found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("starts", "start", "stop")).alias("runs"))
+
+    @F.arrow_udf("array<struct<start: long, stop: long>>")
+    def merged(found_runs: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+        return pa.array([maximal_runs(x) for x in found_runs.to_pylist()], kind)
+
+    return runs.withColumn("runs", merged("runs")).checkpoint()
 
 
 def cut_repeats(documents: DataFrame, together: int = TOGETHER) -> DataFrame:
