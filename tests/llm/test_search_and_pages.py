@@ -44,3 +44,17 @@ def test_page_text(spark):
     for i, (title, paragraphs) in stories.items():
         assert found[i] == "\n".join([title, *paragraphs]).replace("&amp;", "&")
     assert (found[90], found[91], found[92], found[93]) == ("", "", "plain text", "deep")
+
+
+def test_page_text_keeps_all_that_differs_between_pages(spark):
+    layouts = {
+        "head": "<main><h1>Title {0}</h1><div>text {0}</div></main>",
+        "two": "<main><section>long text {0} of this page</section><div>more {0}</div></main>",
+        "logo": "<div>Logo</div><h1>T {0}</h1><div>article {0}</div>",
+        "same": "<div class=top>Logo</div><div class=story><h2>T {0}</h2>story {0}</div><p>Imprint</p>",
+    }
+    want = {"head": "Title {0}\ntext {0}", "two": "long text {0} of this page\nmore {0}", "logo": "Logo\nT {0}\narticle {0}", "same": "T {0}\nstory {0}"}
+    pages = {100 * k + i: (name, i) for k, name in enumerate(layouts) for i in range(5)}
+    rows = [(n, f"http://{name}.example/{i}", f"<html><body>{layouts[name].format(i)}</body></html>") for n, (name, i) in pages.items()]
+    found = {r.page_id: r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {n: want[name].format(i) for n, (name, i) in pages.items()}
