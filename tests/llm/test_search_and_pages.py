@@ -58,3 +58,12 @@ def test_page_text_keeps_all_that_differs_between_pages(spark):
     rows = [(n, f"http://{name}.example/{i}", f"<html><body>{layouts[name].format(i)}</body></html>") for n, (name, i) in pages.items()]
     found = {r.page_id: r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {n: want[name].format(i) for n, (name, i) in pages.items()}
+
+
+def test_every_page_of_a_host_shapes_its_wrappers(spark):
+    pages = {i: (f"<div>Shop</div><article>only {i}</article>", f"only {i}") for i in range(40)}
+    pages |= {i: (f"<div>Shop</div><article>first {i}</article><article>second {i}</article>", f"Shop\nfirst {i}\nsecond {i}") for i in range(40, 43)}
+    pages |= {i: (f"<div>{'Sale' if i == 99 else 'Shop'}</div><main>{i}</main>", f"{'Sale' if i == 99 else 'Shop'}\n{i}") for i in range(60, 100)}
+    rows = [(i, "http://large.example", f"<body>{html}</body>") for i, (html, _) in pages.items()]
+    found = {r.page_id: r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: text for i, (_, text) in pages.items()}
