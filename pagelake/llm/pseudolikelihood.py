@@ -5,63 +5,128 @@ every neighbour position has its own embedding, their sum passes a tanh layer,
 and a softmax names the hidden token. A text's score is the sum of the log
 probabilities of all its tokens, each predicted as if it were masked.
 
-Tokens are the corpus's most frequent words, counted over all documents; other words
-share classes by their ending. Training is spread over the corpus: every
-partition trains a copy of the network on its own documents, and the copies are averaged
-after each round. Nothing but the vocabulary and the averaged weights, both
-of fixed size, reaches the driver.
+Every word of the corpus has a probability of its own. The network predicts the most
+frequent words themselves, more of them the more words the corpus has, and of the
+others the class, given by their ending; a word's share of its class follows from
+the word counts. Words that make up a good part of the corpus are known to every
+task; the rarer ones, whose number grows with the corpus, stay in a table and
+meet the texts by a join.
+
+Training is spread over the corpus: every partition trains a copy of the network
+on its own documents, and the copies are averaged after each round.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
+from math import isqrt, log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Words with a token of their own, at least, and classes of the others. Token 0 stands for the space beyond either end of a text.
 FREQUENT, CLASSES = 127, 64
-#: Token 0 stands for the space beyond either end of a text.
-TOKENS = 1 + FREQUENT + CLASSES
+#: Every task knows the words that are more than one in so many; there are always fewer of them than this.
+KNOWN = 1_000_000
 HIDDEN = 24
 AROUND = (-2, -1, 1, 2)
 #: One in so many positions of each text is a training example; scores use every position.
 TRAINED_SHARE = 16
 TRAINING_ROUNDS = 2
-_SHAPES = ((len(AROUND), TOKENS, HIDDEN), (HIDDEN,), (HIDDEN, TOKENS), (TOKENS,))
-_SIZES = [int(np.prod(shape)) for shape in _SHAPES]
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
     """word and count over all documents, in lower case."""
-    words = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-    return words.where(F.col("word") != "").groupBy("word").count()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[str] = Counter()
+            for text in batch["text"].to_pylist():
+                found.update(text.lower().split() if text else ())
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "count"])
+
+    return documents.select("text").mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def word_class(word: str) -> int:
+    return zlib.crc32(word[-2:].encode()) % CLASSES
+
+
+def class_column() -> Column:
+    """``word_class`` of the column ``word``."""
+    return (F.crc32(F.right("word", F.lit(2)).cast("binary")) % CLASSES).cast("int")
 
 
 class Vocabulary(dict):
-    """Token of each word; words beyond the frequent ones get the class of their last two letters."""
+    """Token of each word; words beyond the ``frequent`` ones get the class of their last two letters.
+
+    ``shares`` has the log of each known word's share of its token, ``totals`` the
+    number of words in each class.
+    """
+
+    def __init__(self, known: dict[str, int], frequent: int, totals: list[int]):
+        ranked = sorted(known, key=lambda word: (-known[word], word))
+        super().__init__({word: i + 1 for i, word in enumerate(ranked[:frequent])})
+        self.frequent, self.totals = len(self), list(totals)
+        for word in ranked[:frequent]:
+            self.totals[word_class(word)] -= known[word]
+        self.shares = dict.fromkeys(self, 0.0)
+        for word in ranked[frequent:]:
+            self[word] = self.__missing__(word)
+            self.shares[word] = log(known[word] / self.totals[word_class(word)])
+
+    def __reduce__(self) -> tuple:
+        return _vocabulary, (dict(self), vars(self))
 
     def __missing__(self, word: str) -> int:
-        return 1 + FREQUENT + zlib.crc32(word[-2:].encode("utf-8", "replace")) % CLASSES
+        return 1 + self.frequent + word_class(word)
 
     def tokens(self, text: str | None) -> np.ndarray:
         words = text.lower().split() if text else []
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
+    def share(self, text: str | None) -> float:
+        """Sum of the log shares of a text's known words."""
+        return sum(map(self.shares.get, text.lower().split(), repeat(0.0))) if text else 0.0
+
+
+def _vocabulary(tokens: dict[str, int], state: dict) -> Vocabulary:
+    made = Vocabulary.__new__(Vocabulary)
+    made.update(tokens)
+    vars(made).update(state)
+    return made
+
+
+def vocabulary_of(words: DataFrame) -> Vocabulary:
+    """The vocabulary of a table of all words and their counts."""
+    totals, distinct = [0] * CLASSES, 0
+    for row in words.groupBy(class_column().alias("kind")).agg(F.sum("count").alias("total"), F.count("word").alias("words")).collect():
+        totals[row["kind"]] = row["total"]
+        distinct += row["words"]
+    known = words.where(F.col("count") * KNOWN > sum(totals)).collect()
+    return Vocabulary({row["word"]: row["count"] for row in known}, max(FREQUENT, isqrt(distinct) // 5), totals)
+
 
 @dataclass
 class Network:
     weights: np.ndarray
 
     @classmethod
-    def fresh(cls) -> Network:
-        return cls(np.random.default_rng(11).normal(0, 0.1, sum(_SIZES)).astype(np.float32))
+    def fresh(cls, tokens: int) -> Network:
+        size = (len(AROUND) + 1) * tokens * HIDDEN + HIDDEN + tokens
+        return cls(np.random.default_rng(11).normal(0, 0.1, size).astype(np.float32))
 
     def parts(self) -> list[np.ndarray]:
-        return [x.reshape(shape) for x, shape in zip(np.split(self.weights, np.cumsum(_SIZES)[:-1]), _SHAPES)]
+        tokens = (len(self.weights) - HIDDEN) // ((len(AROUND) + 1) * HIDDEN + 1)
+        shapes = ((len(AROUND), tokens, HIDDEN), (HIDDEN,), (HIDDEN, tokens), (tokens,))
+        ends = np.cumsum([int(np.prod(shape)) for shape in shapes])
+        return [x.reshape(shape) for x, shape in zip(np.split(self.weights, ends[:-1]), shapes)]
 
     def hidden(self, padded: np.ndarray, at: np.ndarray) -> np.ndarray:
         near, bias, _, _ = self.parts()
@@ -108,11 +173,9 @@ def laid_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return padded, at
 
 
-def train(documents: DataFrame) -> tuple[Vocabulary, Network]:
-    """Vocabulary and network of a corpus with a ``text`` column."""
-    top = word_counts(documents).orderBy(F.desc("count"), "word").limit(FREQUENT).collect()
-    vocabulary = Vocabulary({row["word"]: i + 1 for i, row in enumerate(top)})
-    network = Network.fresh()
+def train(documents: DataFrame, vocabulary: Vocabulary) -> Network:
+    """The network of a corpus with a ``text`` column."""
+    network = Network.fresh(1 + vocabulary.frequent + CLASSES)
     for turn in range(TRAINING_ROUNDS):
 
         def learn(batches: Iterator[pa.RecordBatch], begun: np.ndarray = network.weights, rate: float = 0.5 / (1 + turn)) -> Iterator[pa.RecordBatch]:
@@ -135,28 +198,64 @@ def train(documents: DataFrame) -> tuple[Vocabulary, Network]:
         weights = np.empty(len(mean), np.float32)
         weights[[row["place"] for row in mean]] = [row["weight"] for row in mean]
         network = Network(weights)
-    return vocabulary, network
+    return network
 
 
 def log_probability(text: Column, vocabulary: Vocabulary, network: Network) -> Column:
-    """``struct<n_tokens: bigint, log_prob: double>`` of whole texts; 0 and 0.0 for null and for texts without words."""
+    """``struct<n_tokens: bigint, log_prob: double>`` of whole texts; 0 and 0.0 for null and for texts without words.
+
+    Words that the vocabulary does not know count with their class alone; ``rare_shares`` has the rest.
+    """
 
     @F.arrow_udf("n_tokens long, log_prob double")
     def score(texts: pa.Array) -> pa.Array:
         sizes, sums = [], []
         for start in range(0, len(texts), 500):
-            tokens = [vocabulary.tokens(t) for t in texts.slice(start, 500).to_pylist()]
+            part = texts.slice(start, 500).to_pylist()
+            tokens = [vocabulary.tokens(t) for t in part]
             padded, at = laid_out(tokens)
             running = np.concatenate(([0.0], np.cumsum(network.log_likelihood(padded, at), dtype=float)))
             ends = np.cumsum([0, *map(len, tokens)])
             sizes += map(len, tokens)
-            sums += (running[ends[1:]] - running[ends[:-1]]).tolist()
+            sums += (running[ends[1:]] - running[ends[:-1]] + [vocabulary.share(t) for t in part]).tolist()
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())], ["n_tokens", "log_prob"])
 
     return score(text)
 
 
+def rare_shares(documents: DataFrame, words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """By hashes of the text, the sum of the log shares of the words that the vocabulary does not know."""
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = list(zip(batch["_text"].to_pylist(), batch["_check"].to_pylist()))
+            copies, rows = Counter(keys), []
+            for key, text in dict(zip(keys, batch["text"].to_pylist())).items():
+                found = [word for word in text.lower().split() if word not in vocabulary]
+                # each text's first row tells how many copies of it the rows stand for
+                rows += [(*key, word, copies[key], 0 if i else copies[key]) for i, word in enumerate(found)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
+
+    names, types = ["_text", "_check", "word", "times", "copies"], [pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.int64()]
+    texts = documents.where(F.col("text").isNotNull()).select(*text_key(), "text")
+    met = texts.mapInArrow(rare, "_text long, _check int, word string, times long, copies long").join(words, "word")
+    totals = F.array(*[F.lit(float(total)) for total in vocabulary.totals])
+    share = F.log(F.col("count") / F.get(totals, class_column()))
+    return met.groupBy("_text", "_check").agg((F.sum(F.col("times") * share) / F.sum("copies")).alias("_rare"))
+
+
+def text_key() -> list[Column]:
+    return [F.xxhash64("text").alias("_text"), F.hash("text").alias("_check")]
+
+
 def scored(documents: DataFrame) -> DataFrame:
     """The documents with ``n_tokens`` and ``log_prob`` from a network trained on themselves; columns of those names are replaced."""
-    found = documents.withColumn("log_prob", log_probability(F.col("text"), *train(documents)))
-    return found.withColumns({"n_tokens": F.col("log_prob.n_tokens"), "log_prob": F.col("log_prob.log_prob")})
+    words = word_counts(documents).checkpoint()
+    vocabulary = vocabulary_of(words)
+    found = documents.withColumn("log_prob", log_probability(F.col("text"), vocabulary, train(documents, vocabulary)))
+    found = found.withColumns({"n_tokens": F.col("log_prob.n_tokens"), "log_prob": F.col("log_prob.log_prob")})
+    if words.count() == len(vocabulary):
+        return found
+    met = found.select("*", *text_key()).join(rare_shares(documents, words, vocabulary), ["_text", "_check"], "left")
+    return met.withColumn("log_prob", F.col("log_prob") + F.coalesce("_rare", F.lit(0.0))).select(*found.columns)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import math
 import random
 import re
 
@@ -176,3 +177,21 @@ def test_likelihood_prefers_text_like_the_corpus(spark, documents, nothing):
     for r in scored.values():
         assert r.n_tokens == len((r.text or "").split()) and (r.log_prob < 0 if r.n_tokens else r.log_prob == 0)
     assert pseudolikelihood.scored(nothing).count() == 0
+
+
+def test_every_word_has_its_own_likelihood(spark, monkeypatch):
+    """``zzing`` and ``qqing`` end alike and are both too rare for a token of their own, but one is more frequent."""
+    rng = random.Random(4)
+    common = [f"w{i}" for i in range(150)]
+    texts = [" ".join(rng.choices(common, k=60)) + (" qqing" if i % 50 == 0 else " zzing" if i % 5 == 0 else "") for i in range(110)]
+    texts += ["w1 w2 zzing w3 w4", "w1 w2 qqing w3 w4"] + ["w5 w6 qqing"] * 3 + [None, ""]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    count = {word: " ".join(filter(None, texts)).split().count(word) for word in ("zzing", "qqing")}
+    monkeypatch.setattr(pseudolikelihood, "FREQUENT", 20)
+    found = []
+    for known in (1_000_000, 200):  # all words known to every task; the rarer ones joined
+        monkeypatch.setattr(pseudolikelihood, "KNOWN", known)
+        found.append({r.doc_id: r.log_prob for r in pseudolikelihood.scored(table).collect()})
+        assert len(found[-1]) == len(texts)
+        assert abs(found[-1][110] - found[-1][111] - math.log(count["zzing"] / count["qqing"])) < 1e-3
+    assert all(abs(found[0][i] - found[1][i]) < 1e-2 for i in found[0])
