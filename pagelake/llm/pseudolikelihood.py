@@ -36,8 +36,7 @@ FREQUENT, CLASSES = 127, 64
 KNOWN = 1_000_000
 HIDDEN = 24
 AROUND = (-2, -1, 1, 2)
-#: One in so many positions of each text is a training example; scores use every position.
-TRAINED_SHARE = 16
+#: Every position of every text is a training example in one of the rounds.
 TRAINING_ROUNDS = 2
 
 
@@ -173,16 +172,24 @@ def laid_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return padded, at
 
 
+def trained_in(turn: int, texts: list[np.ndarray], at: np.ndarray) -> np.ndarray:
+    """The positions that a round trains on, counted from each text's start, so that they do not depend on how texts are batched."""
+    sizes = np.array([len(t) for t in texts], np.int64)
+    place = np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return at[place % TRAINING_ROUNDS == turn]
+
+
 def train(documents: DataFrame, vocabulary: Vocabulary) -> Network:
     """The network of a corpus with a ``text`` column."""
     network = Network.fresh(1 + vocabulary.frequent + CLASSES)
     for turn in range(TRAINING_ROUNDS):
 
-        def learn(batches: Iterator[pa.RecordBatch], begun: np.ndarray = network.weights, rate: float = 0.5 / (1 + turn)) -> Iterator[pa.RecordBatch]:
+        def learn(batches: Iterator[pa.RecordBatch], begun: np.ndarray = network.weights, turn: int = turn, rate: float = 0.5 / (1 + turn)) -> Iterator[pa.RecordBatch]:
             own, seen = Network(begun.copy()), 0
             for batch in batches:
-                padded, at = laid_out([vocabulary.tokens(text) for text in batch["text"].to_pylist()])
-                at = np.random.default_rng(len(at)).permutation(at[::TRAINED_SHARE])
+                texts = [vocabulary.tokens(text) for text in batch["text"].to_pylist()]
+                padded, at = laid_out(texts)
+                at = np.random.default_rng(len(at)).permutation(trained_in(turn, texts, at))
                 own.train(padded, at, rate)
                 seen += len(at)
             if seen:

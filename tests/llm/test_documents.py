@@ -6,11 +6,12 @@ All texts, insults and pages here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
-import os
 import math
+import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from pagelake.llm import fingerprints, jaccard, language, mixing, pieces, pseudolikelihood, repeats, toxicity
@@ -179,6 +180,13 @@ def test_likelihood_prefers_text_like_the_corpus(spark, documents, nothing):
     assert pseudolikelihood.scored(nothing).count() == 0
 
 
+def test_every_position_is_trained_on_once():
+    texts = [np.arange(1, size + 1) for size in (5, 0, 1, 40, 2)]
+    _, at = pseudolikelihood.laid_out(texts)
+    rounds = [pseudolikelihood.trained_in(turn, texts, at) for turn in range(pseudolikelihood.TRAINING_ROUNDS)]
+    assert sorted(np.concatenate(rounds)) == sorted(at)
+
+
 def test_every_word_has_its_own_likelihood(spark, monkeypatch):
     """``zzing`` and ``qqing`` end alike and are both too rare for a token of their own, but one is more frequent."""
     rng = random.Random(4)
