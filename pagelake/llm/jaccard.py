@@ -8,12 +8,8 @@ with sets of a similar size: each size band has its own partition scheme, and
 every set signs for its own band and the next smaller one, so that no pair
 within reach is missed.
 
-The join works in steps that never list all pairs of a group of copies:
-
-1. equal sets form a class, found by aggregation;
-2. among the sets that share a signature, each is compared with the first one;
-3. only where these links leave a signature with several components are the
-   remaining pairs across components compared too.
+Equal sets form a class, found by aggregation, and only one of them signs. How the
+sets of a signature are compared without listing all pairs is told in ``links``.
 """
 
 from __future__ import annotations
@@ -25,16 +21,16 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.llm.graph import components
+from pagelake.llm import links
 from pagelake.llm.idsets import with_ids
-from pagelake.llm.shingles import mixed, shingle_sets
+from pagelake.llm.shingles import mixed, set_hashes, shingle_sets
 from pagelake.sources.lake import shared_root
 
-#: Similarity of linked documents, as a fraction: 100 * intersection >= 80 * union.
-NUMERATOR, DENOMINATOR = 80, 100
+#: Similarity of linked documents in percent: 100 * intersection >= 80 * union.
+PERCENT = 80
 #: Elements that a signature should cover on average, so that unrelated sets rarely share one.
 COVERED = 3.4
 _WIDEST = 8
@@ -47,7 +43,7 @@ def bands(largest: int) -> np.ndarray:
     """Smallest set size of each band: a set's partners are in its own band or a neighbouring one."""
     edges = [1, 2]
     while edges[-1] <= largest:
-        edges.append(max(edges[-1] + 1, (edges[-1] - 1) * DENOMINATOR // NUMERATOR + 1))
+        edges.append(max(edges[-1] + 1, (edges[-1] - 1) * 100 // PERCENT + 1))
     return np.array([*edges, edges[-1] * 2])
 
 
@@ -76,15 +72,32 @@ def schemes(largest: int) -> np.ndarray:
 
 
 def signatures(counts: np.ndarray, hashes: np.ndarray, largest: int = 1 << 30) -> tuple[np.ndarray, np.ndarray]:
-    """(set number, signature) of every non-empty set, for its own band and the next smaller one."""
-    owner = np.repeat(np.arange(len(counts)), counts)
-    value = mixed(hashes.astype(np.uint64) + np.uint64(1))
+    """(set number, signature) of every non-empty set, for its own band and the next smaller one.
+
+    An empty subset of partitions says nothing, so it is never signed. A set is
+    complete if, even with all allowed differences, some first-level partition without
+    an empty subset stays good. Each set signs under one dealing of its elements after another, up to the
+    first that leaves it complete. Of two similar sets, both sign the dealing at which
+    the first of them is complete, and there they share a signature.
+    """
     own = np.searchsorted(bands(largest), counts, side="right") - 1
-    found = [_signed(counts, owner, value, own - back, largest) for back in (0, 1)]
+    owner = np.repeat(np.arange(len(counts)), counts)
+    found = []
+    for back in (0, 1):
+        left, dealing = counts, 1
+        while left.any():
+            use = left[owner] > 0
+            value = mixed(hashes[use].astype(np.uint64) + np.uint64(dealing))
+            sets, signed, complete = _signed(left, owner[use], value, own - back, largest)
+            found.append((sets, mixed(signed + np.uint64(dealing))))
+            left, dealing = np.where(complete, 0, left), dealing + 1
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
-def _signed(counts: np.ndarray, owner: np.ndarray, value: np.ndarray, band: np.ndarray, largest: int) -> tuple[np.ndarray, np.ndarray]:
+def _signed(counts: np.ndarray, owner: np.ndarray, value: np.ndarray, band: np.ndarray, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Set numbers and signatures under one dealing, and which sets need no other."""
     table = schemes(largest)
     differ, first, second, spare = table[np.maximum(band, 0)].T
     live = (counts > 0) & (band >= 0)
@@ -100,7 +113,7 @@ def _signed(counts: np.ndarray, owner: np.ndarray, value: np.ndarray, band: np.n
     held = np.bincount(cell, minlength=size)
     halves = [np.bincount(cell, weights=part.astype(float), minlength=size) for part in (again >> np.uint64(32), again & np.uint64(0xFFFFFFFF))]
     total = halves[0].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + halves[1].astype(np.uint64)
-    sets, signed = [], []
+    sets, signed, complete = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], ~live
     for width, skip in sorted({*zip(second[live].tolist(), spare[live].tolist())}):
         mine = np.flatnonzero(live & (second == width) & (spare == skip))
         row = np.repeat(mine, first[mine])
@@ -112,24 +125,12 @@ def _signed(counts: np.ndarray, owner: np.ndarray, value: np.ndarray, band: np.n
         hashed = sums[:, subsets].sum(2, dtype=np.uint64)
         label = (band[row] * 1_000_003 + place)[:, None] * 128 + np.arange(len(subsets))
         hashed = mixed(hashed + mixed(label.astype(np.uint64)))
-        # Empty subsets say nothing. A set may leave them out if, even with all
-        # allowed differences, some first-level partition without one stays good.
         bad = np.bincount(row, weights=(weight == 0).any(1), minlength=len(counts))
-        complete = bad < first - differ // (spare + 1)
-        keep = (weight > 0) | ~complete[row][:, None]
+        complete[mine] = (bad < first - differ // (spare + 1))[mine]
+        keep = weight > 0
         sets.append(np.broadcast_to(row[:, None], keep.shape)[keep])
         signed.append(hashed[keep])
-    if not sets:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return np.concatenate(sets), np.concatenate(signed)
-
-
-def set_hashes(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """One number per set, equal for equal sets; 0 for the empty set."""
-    value = mixed(hashes.astype(np.uint64) + np.uint64(17))
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(value)))
-    ends = np.cumsum(counts)
-    return np.where(counts > 0, mixed(sums[ends] - sums[ends - counts] + counts.astype(np.uint64)), np.uint64(0))
+    return np.concatenate(sets), np.concatenate(signed), complete
 
 
 def parities(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -184,29 +185,10 @@ def possible(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     a, b = (sizes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("parity").alias(f"p_{x}")) for x in "ab")
     differ = sum(F.bit_count(F.col("p_a")[i].bitwiseXOR(F.col("p_b")[i])) for i in range(PARITIES))
     # |a & b| >= 0.8 |a | b| leaves at most a ninth of both sizes outside the intersection
-    close = (differ * 9 <= F.col("n_a") + F.col("n_b")) & (F.least("n_a", "n_b") * DENOMINATOR >= F.greatest("n_a", "n_b") * NUMERATOR)
+    close = (differ * 9 <= F.col("n_a") + F.col("n_b")) & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT)
     return pairs.join(a, "a").join(b, "b").where(close).select("a", "b").distinct()
 
 
-def similar(pairs: DataFrame, sizes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough, by their exact shingle counts."""
-
-    @F.arrow_udf("boolean")
-    def enough(left: pa.Array, right: pa.Array) -> pa.Array:
-        sides = [[part for _, n, h in shingle_sets(side) for part in np.split(h, np.cumsum(n)[:-1])] for side in (left, right)]
-        out = []
-        for a, b in zip(*sides):
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(common > 0 and DENOMINATOR * common >= NUMERATOR * (len(a) + len(b) - common))
-        return pa.array(out, pa.bool_())
-
-    pairs = possible(pairs, sizes).checkpoint()
-    texts = with_ids(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").where(enough("text_a", "text_b")).select("a", "b")
-
-
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -218,33 +200,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shared_root(documents.sparkSession)
     named = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sizes = set_sizes(named).checkpoint()
-    classes = sizes.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    smallest = classes.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("b"))
-    equal = classes.join(smallest, ["set_hash", "n_shingles"]).where(F.col("doc_id") != F.col("b")).select(F.col("doc_id").alias("a"), "b")
-
-    together = Window.partitionBy("signature")
-    members = (
-        signed_documents(named)
-        .withColumns({"first": F.min("doc_id").over(together), "last": F.max("doc_id").over(together)})
-        .where(F.col("first") != F.col("last"))
-        .select("signature", "doc_id", "first")
-        .checkpoint()
-    )
-    stars = members.where(F.col("doc_id") != F.col("first")).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-    links = equal.unionByName(similar(stars, sizes, named)).checkpoint()
-    found = components(links)
-
-    placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    mixed_signatures = placed.withColumns(
-        {"low": F.min("component").over(together), "high": F.max("component").over(together)}
-    ).where((F.col("low") != F.col("high")) & (F.col("doc_id") != F.col("first")))
-    one = mixed_signatures.select("signature", F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
-    other = mixed_signatures.select("signature", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-    across = one.join(other, "signature").where(F.col("component_a") < F.col("component_b")).select("a", "b").distinct()
-    more = similar(across, sizes, named)
-    found = components(links.unionByName(more))
+    equal, distinct = links.equal_sets(sizes)
+    # of equal sets, only the first signs
+    members = signed_documents(with_ids(named, distinct.select("doc_id"))).distinct()
+    found = links.linked(members, equal, lambda pairs: links.similar(possible(pairs, sizes), named, PERCENT))
     return (
         sizes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

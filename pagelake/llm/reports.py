@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.llm import fingerprints, jaccard, language, mixing, nearest, pieces, pseudolikelihood, repeats, toxicity, wrappers
+from pagelake.llm import fingerprints, jaccard, language, mixing, nearest, pieces, pseudolikelihood, repeats, setsketch, toxicity, wrappers
 from pagelake.sources.tables import read_table
 
 
@@ -58,6 +58,12 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard.near_duplicates(documents(spark, tables_dir))
 
 
+def sketched_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates of similarity 0.85 or more, and whether it is the one to keep."""
+    found = setsketch.near_duplicates(documents(spark, tables_dir))
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many bytes stand in an earlier document too, in how many runs, and a digest of the rest."""
     cut = repeats.cut_repeats(documents(spark, tables_dir).select("doc_id", "text"))

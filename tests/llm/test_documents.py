@@ -14,7 +14,7 @@ import re
 import numpy as np
 import pytest
 
-from pagelake.llm import fingerprints, jaccard, language, mixing, pieces, pseudolikelihood, repeats, toxicity
+from pagelake.llm import fingerprints, jaccard, language, mixing, pieces, pseudolikelihood, repeats, setsketch, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, component string, _runs string, size string"
 WORDS = "the of and river stone cloud bird light over under green small tall window paper engine".split()
@@ -58,19 +58,43 @@ def shingles(text: str | None) -> set:
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) >= 5 else {tuple(words)} if words else set()
 
 
-def test_near_duplicates_match_all_pairs(documents, rows, nothing):
+@pytest.mark.parametrize("operator, percent", [(jaccard, 80), (setsketch, 85)])
+def test_near_duplicates_match_all_pairs(documents, rows, nothing, operator, percent):
     sets = {r[0]: shingles(r[1]) for r in rows}
     group = {i: i for i in sets}
     for a in sorted(sets):
         for b in sorted(sets):
-            if a < b and sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            if a < b and sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if v == high else v for k, v in group.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(documents).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in operator.near_duplicates(documents).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
-    assert jaccard.near_duplicates(nothing).count() == 0
-    kept = jaccard.keep_one_of_each(documents)
-    assert kept.columns == documents.columns and kept.count() == len(set(group.values()))
+    assert operator.near_duplicates(nothing).count() == 0
+    if operator is jaccard:
+        kept = jaccard.keep_one_of_each(documents)
+        assert kept.columns == documents.columns and kept.count() == len(set(group.values()))
+
+
+def test_unrelated_sets_share_no_signature():
+    rng = np.random.default_rng(2)
+    for size in (1, 4, 30, 100, 700):
+        counts = np.full(300, size)
+        sets, signed = jaccard.signatures(counts, rng.integers(0, 1 << 52, counts.sum(), dtype=np.uint64))
+        pairs = np.unique(np.stack([sets.astype(np.uint64), signed]), axis=1)
+        assert set(sets.tolist()) == set(range(300))
+        assert len(np.unique(pairs[1])) == pairs.shape[1]
+
+
+def test_sketches_merge_and_estimate_similarity():
+    rng = np.random.default_rng(3)
+    shared, left, right = (rng.integers(0, 1 << 52, n, dtype=np.uint64) for n in (900, 50, 60))
+    a, b, both = np.append(shared, left), np.append(shared, right), np.concatenate([shared, left, right])
+    one, other, union = setsketch.registers(np.array([len(a), len(b), len(both)]), np.concatenate([a, b, both]))
+    assert (np.minimum(one, other) == union).all()
+    sizes = np.array([float(len(a))]), np.array([float(len(b))])
+    assert setsketch.likely(one[None], other[None], *sizes).all()
+    far = setsketch.registers(np.array([len(b)]), rng.integers(0, 1 << 52, len(b), dtype=np.uint64))
+    assert not setsketch.likely(one[None], far, *sizes).any()
 
 
 def test_repeats_match_a_byte_by_byte_search(documents, rows, nothing):
