@@ -21,7 +21,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelake.llm import links
@@ -202,7 +202,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sizes = set_sizes(named).checkpoint()
     equal, distinct = links.equal_sets(sizes)
     # of equal sets, only the first signs
-    members = signed_documents(with_ids(named, distinct.select("doc_id"))).distinct()
+    together = Window.partitionBy("signature")
+    signed = signed_documents(with_ids(named, distinct.select("doc_id")))
+    # most signatures belong to one document; they are dropped in the only shuffle that sees them
+    shared = signed.withColumns({"first": F.min("doc_id").over(together), "last": F.max("doc_id").over(together)}).where("first != last")
+    members = shared.select("signature", "doc_id").distinct().checkpoint()
     found = links.linked(members, equal, lambda pairs: links.similar(possible(pairs, sizes), named, PERCENT))
     return (
         sizes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
