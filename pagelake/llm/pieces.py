@@ -31,8 +31,9 @@ SPACE = "▁"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: A Latin letter beside another kind of character, the space mark aside.
 MIXED = re.compile(f"[{LETTERS}][^{LETTERS}{SPACE}]|[^{LETTERS}{SPACE}][{LETTERS}]")
-#: Words and token pairs a worker remembers before it starts afresh; a bound on memory only.
-REMEMBERED = 400_000
+#: Words, of up to 64 characters each, that a worker remembers before it starts afresh, and twice as many token pairs.
+#: A bound on memory only: about 150 MB a worker.
+REMEMBERED = 200_000
 
 
 class PieceEncoder:
@@ -80,7 +81,7 @@ class PieceEncoder:
     def fits(self, left: int, right: int) -> bool:
         """Whether two tokens stay as they are when their joined text is encoded; left is -1 at the start of a word."""
         parts = [self.text[right]] if left < 0 else [self.text[left], self.text[right]]
-        if len(self.pairs) >= 4 * REMEMBERED:
+        if len(self.pairs) >= 2 * REMEMBERED:
             self.pairs.clear()
         found = self.pairs[left * self.width + right] = self.merged("".join(parts)) == parts
         return found
