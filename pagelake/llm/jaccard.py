@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pagelake.llm import links
 from pagelake.llm.idsets import with_ids
-from pagelake.llm.shingles import mixed, set_hashes, shingle_sets
+from pagelake.llm.shingles import mixed, parity_column, set_hashes, shingle_sets
 from pagelake.sources.lake import shared_root
 
 #: Similarity of linked documents in percent: 100 * intersection >= 80 * union.
@@ -34,8 +34,6 @@ PERCENT = 80
 #: Elements that a signature should cover on average, so that unrelated sets rarely share one.
 COVERED = 3.4
 _WIDEST = 8
-#: 64-bit words of parity bits per set.
-PARITIES = 8
 
 
 @lru_cache(maxsize=1)
@@ -133,28 +131,15 @@ def _signed(counts: np.ndarray, owner: np.ndarray, value: np.ndarray, band: np.n
     return np.concatenate(sets), np.concatenate(signed), complete
 
 
-def parities(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Per set, ``PARITIES`` 64-bit words: each bit tells whether an odd number of elements hash to it.
-
-    Two sets differ in at least as many elements as their words differ in bits.
-    """
-    owner = np.repeat(np.arange(len(counts)), counts)
-    bits = 64 * PARITIES
-    place = owner * bits + (hashes % np.uint64(bits)).astype(np.int64)
-    odd = np.bincount(place, minlength=len(counts) * bits).astype(np.uint8) & 1
-    return np.packbits(odd).view(np.int64).reshape(len(counts), PARITIES)
-
-
 def set_sizes(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles, a hash of the whole shingle set and its parities, for every row."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, counts, hashes in shingle_sets(batch["text"]):
-                ids, words = batch["doc_id"].slice(first, len(counts)), parities(counts, hashes)
-                parity = pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * PARITIES, pa.array(words.ravel()))
+                ids = batch["doc_id"].slice(first, len(counts))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(counts.astype(np.int64)), pa.array(set_hashes(counts, hashes).view(np.int64)), parity],
+                    [ids, pa.array(counts.astype(np.int64)), pa.array(set_hashes(counts, hashes).view(np.int64)), parity_column(counts, hashes)],
                     ["doc_id", "n_shingles", "set_hash", "parity"],
                 )
 
@@ -180,15 +165,6 @@ def signed_documents(documents: DataFrame) -> DataFrame:
     return named.mapInArrow(sign, "signature long, doc_id long")
 
 
-def possible(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The pairs (a, b) that sizes and parities do not rule out; no similar pair is lost."""
-    a, b = (sizes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("parity").alias(f"p_{x}")) for x in "ab")
-    differ = sum(F.bit_count(F.col("p_a")[i].bitwiseXOR(F.col("p_b")[i])) for i in range(PARITIES))
-    # |a & b| >= 0.8 |a | b| leaves at most a ninth of both sizes outside the intersection
-    close = (differ * 9 <= F.col("n_a") + F.col("n_b")) & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT)
-    return pairs.join(a, "a").join(b, "b").where(close).select("a", "b").distinct()
-
-
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -201,13 +177,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     named = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sizes = set_sizes(named).checkpoint()
     equal, distinct = links.equal_sets(sizes)
+    distinct = distinct.checkpoint()
     # of equal sets, only the first signs
     together = Window.partitionBy("signature")
     signed = signed_documents(with_ids(named, distinct.select("doc_id")))
     # most signatures belong to one document; they are dropped in the only shuffle that sees them
     shared = signed.withColumns({"first": F.min("doc_id").over(together), "last": F.max("doc_id").over(together)}).where("first != last")
     members = shared.select("signature", "doc_id").distinct().checkpoint()
-    found = links.linked(members, equal, lambda pairs: links.similar(possible(pairs, sizes), named, PERCENT))
+    found = links.linked(members, equal, distinct, PERCENT, lambda pairs: links.similar(pairs.select("a", "b"), named, PERCENT))
     return (
         sizes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.llm.graph import components
 from pagelake.llm.idsets import with_ids
-from pagelake.llm.shingles import shingle_sets
+from pagelake.llm.shingles import PARITIES, shingle_sets
 
 
 def equal_sets(sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,16 +45,29 @@ def similar(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(enough("text_a", "text_b")).select("a", "b")
 
 
-def linked(members: DataFrame, equal: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def close(percent: int) -> Column:
+    """Whether sizes and parities leave it open that the sets of a and b are similar enough; no link is ruled out.
+
+    The parity words of two sets differ in no more bits than the sets differ in elements.
+    """
+    differ = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITIES))
+    near = differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    return near & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+
+
+def linked(members: DataFrame, equal: DataFrame, sets: DataFrame, percent: int, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """node and component of every document with a link.
 
-    ``members`` has the doc_ids of each signature, ``equal`` links known beforehand, and
+    ``members`` has the doc_ids of each signature, ``equal`` links known beforehand, ``sets``
+    doc_id, n_shingles and parity of each member, and
     ``verified`` returns which of the given pairs (a, b) are links. Every link
     must join two documents with a common signature. Each signature's documents
     are compared with one of them first: the one that meets most others over all its
     signatures, which in a group of edited copies is the original. Pairs that this
-    leaves in different components are compared after that.
+    leaves in different components are compared after that; the join that finds them
+    keeps only those that ``close`` leaves open.
     """
+    a, b = (sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
     met = members.groupBy("signature").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") > 1)
     held = members.join(met, "signature").checkpoint()
     meetings = held.groupBy("doc_id").agg(F.sum("met").alias("meetings"))
@@ -62,7 +75,8 @@ def linked(members: DataFrame, equal: DataFrame, verified: Callable[[DataFrame],
     centres = ranked.groupBy("signature").agg((-F.max("rank")["first"]).alias("centre")).checkpoint()
     with_centre = held.select("signature", "doc_id").join(centres, "signature").where(F.col("doc_id") != F.col("centre"))
     stars = with_centre.select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct()
-    known = equal.unionByName(verified(stars)).checkpoint()
+    stars = stars.join(a, "a").join(b, "b").where(close(percent))
+    known = equal.unionByName(verified(stars.select("a", "b"))).checkpoint()
     found = components(known).checkpoint()
 
     placed = with_centre.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -70,8 +84,8 @@ def linked(members: DataFrame, equal: DataFrame, verified: Callable[[DataFrame],
     ).checkpoint()
     spread = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     open_rows = placed.join(spread.select("signature"), "signature")
-    one = open_rows.toDF("signature", "a", "component_a")
-    other = open_rows.toDF("with", "b", "component_b")
-    across = one.join(other, (F.col("signature") == F.col("with")) & (F.col("component_a") < F.col("component_b")))
-    across = across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    one = open_rows.toDF("signature", "a", "component_a").join(a, "a")
+    other = open_rows.toDF("with", "b", "component_b").join(b, "b")
+    apart = (F.col("signature") == F.col("with")) & (F.col("component_a") < F.col("component_b"))
+    across = one.join(other, apart & close(percent)).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     return components(known.unionByName(verified(across)))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from pagelake.llm import links
-from pagelake.llm.shingles import mixed, set_hashes, shingle_sets
+from pagelake.llm.shingles import mixed, parity_column, set_hashes, shingle_sets
 from pagelake.sources.lake import shared_root
 
 #: Similarity of linked documents in percent: 100 * intersection >= 85 * union.
@@ -105,16 +105,16 @@ def likely(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray)
 
 
 def sketches(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_hash and sketch (null without shingles) of every row."""
+    """doc_id, n_shingles, set_hash, sketch (null without shingles) and parity of every row."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, counts, hashes in shingle_sets(batch["text"]):
                 found = [row.tobytes() if n else None for row, n in zip(registers(counts, hashes), counts)]
-                columns = [pa.array(counts.astype(np.int64)), pa.array(set_hashes(counts, hashes).view(np.int64)), pa.array(found, pa.binary())]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(counts)), *columns], ["doc_id", "n_shingles", "set_hash", "sketch"])
+                columns = [pa.array(counts.astype(np.int64)), pa.array(set_hashes(counts, hashes).view(np.int64)), pa.array(found, pa.binary()), parity_column(counts, hashes)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(counts)), *columns], ["doc_id", "n_shingles", "set_hash", "sketch", "parity"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, n_shingles long, set_hash long, sketch binary")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, n_shingles long, set_hash long, sketch binary, parity array<long>")
 
 
 @F.arrow_udf(ArrayType(LongType()))
@@ -147,9 +147,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     def verified(pairs: DataFrame) -> DataFrame:
         a, b = (distinct.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}")) for x in "ab")
-        sized = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
-        open_pairs = pairs.join(a, "a").join(b, "b").where(sized).where(may_link("s_a", "s_b", "n_a", "n_b"))
+        open_pairs = pairs.join(a, "a").join(b, "b").where(may_link("s_a", "s_b", "n_a", "n_b"))
         return links.similar(open_pairs.select("a", "b"), named, PERCENT)
 
-    found = links.linked(members, equal, verified).withColumnRenamed("node", "doc_id")
+    found = links.linked(members, equal, distinct, PERCENT, verified).withColumnRenamed("node", "doc_id")
     return drawn.join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

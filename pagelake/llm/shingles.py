@@ -16,6 +16,8 @@ _BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64) * n
 #: Texts per piece; a text's number and the hash share one 64-bit sort key.
 _TEXTS = 4096
 HASH_BITS = 52
+#: 64-bit words of parity bits per set.
+PARITIES = 8
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -96,3 +98,21 @@ def set_hashes(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     sums = np.concatenate(([np.uint64(0)], np.cumsum(value)))
     ends = np.cumsum(counts)
     return np.where(counts > 0, mixed(sums[ends] - sums[ends - counts] + counts.astype(np.uint64)), np.uint64(0))
+
+
+def parities(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Per set, ``PARITIES`` 64-bit words: each bit tells whether an odd number of elements hash to it.
+
+    Two sets differ in at least as many elements as their words differ in bits.
+    """
+    owner = np.repeat(np.arange(len(counts)), counts)
+    bits = 64 * PARITIES
+    place = owner * bits + (hashes % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(place, minlength=len(counts) * bits).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).reshape(len(counts), PARITIES)
+
+
+def parity_column(counts: np.ndarray, hashes: np.ndarray) -> pa.Array:
+    """``parities`` as one list per set."""
+    words = parities(counts, hashes)
+    return pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * PARITIES, pa.array(words.ravel()))
