@@ -94,15 +94,19 @@ def record_array_type(schema: StructType = RECORD_SCHEMA) -> ArrayType:
     return ArrayType(schema, containsNull=True)
 
 
-def parse_records(body: Column | str, schema: StructType = RECORD_SCHEMA) -> Column:
+def parse_records(body: Column | str, schema: StructType = RECORD_SCHEMA, mode: str = "PERMISSIVE") -> Column:
     """The body typed as an array of records.
 
+    Each element is read on its own, so one that is no object becomes a NULL record and costs no other.
+
     Missing keys give NULL, unknown keys are dropped, a JSON number in a text
     field becomes its JSON text, and a value that does not fit a numeric field
     (a quoted coordinate, say) becomes NULL while the rest of the record stays.
-    NULL when the body is not a JSON array of objects.
+    NULL when the body is not a JSON array.
     """
-    return F.from_json(_c(body), record_array_type(schema), READ_OPTIONS)
+    options = {**READ_OPTIONS, "mode": mode}
+    elements = F.from_json(_c(body), ArrayType(StringType()), options)
+    return F.transform(elements, lambda element: F.from_json(element, schema, options))
 
 
 # A number as text: optional sign, digits with an optional fraction, an

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from pagelake.operators.runs import RUN_ORDER, runs_in_both
-from pagelake.plans import jobs
+from pagelake.plans import archive, jobs, publishing
 from pagelake.sources.lake import fresh_location
 from pagelake.sources.storage import FORMATS, read_page_texts, read_table, write_table
 from pagelake.sources.tables import harvest_runs, landed_records, page_responses
@@ -157,6 +157,31 @@ def scan_silver_any_format(spark: SparkSession, tables: str) -> DataFrame:
         parts.append(read_table(spark, path, BREWERIES.schema, fmt).select(F.lit(fmt).alias("format"), *RECORD_COLUMNS))
     return reduce(DataFrame.unionByName, parts)
 
+
+def publish_checked_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Publishes each landed run's silver if it passes its checks; returns every run's verdict and the run readers see after it."""
+    found = publishing.publish_checked_runs(landed_records(spark, tables), harvest_runs(spark, tables), fresh_location(spark, "published"))
+    return found.select("run_id", "silver_rows", "truncated_files", "published", "current_run_id")
+
+
+def extend_archive_from_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Adds logged pages that never reached the archive, and returns the added rows as stored."""
+    additions = fresh_location(spark, "additions")
+    archive.extend_archive(page_responses(spark, tables), landed_records(spark, tables), additions)
+    return archive.read_additions(spark, additions)
+
+
+def compact_bronze_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Rewrites the archive by landing day in few files, without copies of rows; returns the counts per day."""
+    return archive.compact_archive(landed_records(spark, tables), fresh_location(spark, "compacted"))
+
+
+COMPACTED_DAYS_SQL = """
+WITH kept AS (SELECT DISTINCT * FROM landed_records),
+days AS (SELECT CAST(landed_at AS DATE) AS landed_on, count(*) AS old_rows FROM landed_records GROUP BY 1)
+SELECT landed_on, count(DISTINCT (run_id, source_file, landed_at)) AS page_files, count(*) AS rows, any_value(old_rows) - count(*) AS copies_dropped
+FROM kept JOIN days ON CAST(landed_at AS DATE) = landed_on GROUP BY landed_on"""
+
 STAGE_COUNTS_SQL = f"""
 WITH silver AS ({SILVER})
 SELECT 'bronze_read' AS stage, count(*) AS rows FROM landed_records

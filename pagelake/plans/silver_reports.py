@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.functions.text import silver_text
-from pagelake.operators import clean, quality, summary
+from pagelake.operators import clean, quality, similar, summary
 from pagelake.plans.sql import SILVER
 from pagelake.sources.tables import landed_records
 
@@ -24,6 +24,11 @@ def gold(spark: SparkSession, tables: str) -> DataFrame:
     return summary.gold(silver(spark, tables))
 
 
+def similar_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver breweries that are probably listed twice: two ids in one city with nearly the same name."""
+    return similar.similar_listings(silver(spark, tables))
+
+
 def country_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Silver breweries per country: gold rolled up over types."""
     return summary.count_by(silver(spark, tables).select("country"), ["country"], "breweries")

@@ -29,21 +29,26 @@ def fetch_pages(spark: SparkSession, urls: list[str], **options: str) -> DataFra
     return reader.load().checkpoint(eager=True)
 
 
-def accepted_fetch(pages: DataFrame, on_error: str = "stop") -> DataFrame:
+def classified_fetch(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The page table, each listing's cut-off, and the answers with their bodies; ``run_id`` holds the listing."""
+    answers = pages.select(
+        F.col("listing").alias("run_id"), "page", "attempt",
+        F.concat_ws(" ", "listing", "page", "attempt").alias("response_id"), "http_status", "body",
+    )
+    table = resp.page_table(answers)
+    return table, resp.cutoffs(table), answers
+
+
+def accepted_fetch(pages: DataFrame, on_error: str = "raise") -> DataFrame:
     """Each listing's accepted pages: page, attempts made, records and body, cut at the first non-data page.
 
-    With ``on_error="raise"``, a listing cut off by a failed or missing page
-    raises ``IncompleteListing`` instead of giving its first pages only.
+    A listing cut off by a failed or missing page raises ``IncompleteListing``;
+    with ``on_error="stop"`` it gives its first pages instead.
     """
     if on_error not in ("stop", "raise"):
         raise ValueError(f"on_error must be stop or raise, not {on_error!r}")
-    as_log = pages.select(
-        F.col("listing").alias("run_id"), "page", "attempt",
-        F.concat_ws(" ", "listing", "page", "attempt").alias("response_id"), "http_status", "body",
-    )
-    table = resp.page_table(as_log)
-    cut = resp.cutoffs(table)
+    table, cut, answers = classified_fetch(pages)
     if on_error == "raise" and (failed := cut.where(F.col("end_reason") != "end").first()):
         raise IncompleteListing(f"{failed['run_id']}: page {failed['cutoff_page']} is {failed['end_reason']}")
-    accepted = resp.with_bodies(resp.accepted(table, cut), as_log)
+    accepted = resp.with_bodies(resp.accepted(table, cut), answers)
     return accepted.select(F.col("run_id").alias("listing"), "page", "attempt", "http_status", "records", "body")

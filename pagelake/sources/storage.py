@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from pagelake.functions.pages import READ_OPTIONS, number_from_text, text_schema
+from pagelake.functions.pages import number_from_text, parse_records, text_schema
 from pagelake.spec import RECORD_SCHEMA
 
 # Options that make each format give back exactly what was written: NULL stays
@@ -54,9 +54,13 @@ def land_pages(pages: DataFrame, path: str, partition_by: Sequence[str] = ("page
     )
 
 
-def read_page_texts(spark: SparkSession, path: str) -> DataFrame:
-    """Landed page files as (partition columns..., body), one row per file, text as sent."""
-    files = spark.read.text(path, wholetext=True)
+def read_page_texts(spark: SparkSession, path: str, folders: str | None = None) -> DataFrame:
+    """Landed page files as (body, partition columns...), one row per file, text as sent.
+
+    ``folders`` gives the partition columns' types; without it they are inferred, which needs at least one file.
+    """
+    reader = spark.read.schema(f"value string, {folders}") if folders else spark.read
+    files = reader.text(path, wholetext=True)
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
         F.col("value")
     )
@@ -72,17 +76,21 @@ def scan_pages(
 ) -> DataFrame:
     """Reads page files as multi-line JSON documents, one row per array element.
 
-    The schema is given, never inferred. With the default PERMISSIVE mode a
+    The schema is given, never inferred, and each element is read on its own. With the default PERMISSIVE mode a
     value that does not fit its field becomes NULL and a file that does not
     parse gives one all-NULL row; ``mode="FAILFAST"`` raises instead. With
     ``coerce`` numeric fields are read as text and a number sent as a quoted
     string (``"16.37"``) is kept as that number instead of becoming NULL.
     Partition columns of the folder layout (page, run_id) come after the record.
     """
-    options = {**READ_OPTIONS, "mode": mode, "multiLine": "true"}
+    read_as = text_schema(schema) if coerce else schema
+    files = read_page_texts(spark, path)
+    # a file that does not parse still gives a row
+    records = F.coalesce(parse_records("body", read_as, mode), F.array(F.lit(None).cast(read_as)))
+    folders = [c for c in files.columns if c != "body"]
+    raw = files.select(*folders, F.inline(records)).select(*read_as.names, *folders)
     if not coerce:
-        return spark.read.schema(schema).options(**options).json(path)
-    raw = spark.read.schema(text_schema(schema)).options(**options).json(path)
+        return raw
     numeric = [f.name for f in schema.fields if f.dataType.typeName() == "double"]
     return raw.withColumns({c: number_from_text(c) for c in numeric})
 

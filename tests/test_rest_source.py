@@ -41,7 +41,7 @@ def test_fetch_in_parallel_and_cut_off(spark, scratch):
     url = serve(scratch, answers)
     pages = fetch_pages(spark, [url], pagesPerPartition="2", retries="0", pages="5")
     assert sorted((r.page, r.http_status) for r in pages.collect()) == [(1, 200), (2, 200), (3, 503), (4, 200), (5, 200)]
-    accepted = accepted_fetch(pages).collect()
+    accepted = accepted_fetch(pages, on_error="stop").collect()
     assert sorted((r.page, r.records) for r in accepted) == [(1, 3), (2, 2)]
 
 
@@ -98,7 +98,7 @@ def test_a_failed_probe_does_not_end_the_listing(spark, scratch):
     pages = fetch_pages(spark, [url], retries="0")
     assert pages.count() == 21
     with pytest.raises(IncompleteListing):
-        accepted_fetch(pages, on_error="raise")
+        accepted_fetch(pages)
 
 
 def test_a_listing_beyond_the_page_limit_raises(scratch):
