@@ -230,13 +230,13 @@ def short_pages(responses: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-_ID_ONLY = StructType([StructField("id", StringType(), True)])
+ID_ONLY = StructType([StructField("id", StringType(), True)])
 
 
 def shifted_records(responses: DataFrame) -> DataFrame:
     """Ids found on more than one accepted page of the same run."""
     pages = accepted_pages(responses, keep_body=True)
-    ids = pages.select("run_id", "page", F.inline(parse_records("body", _ID_ONLY))).where(F.col("id").isNotNull())
+    ids = pages.select("run_id", "page", F.inline(parse_records("body", ID_ONLY))).where(F.col("id").isNotNull())
     grouped = ids.groupBy("run_id", "id").agg(
         F.array_sort(F.collect_set("page")).alias("pages"), F.count(F.lit(1)).alias("occurrences")
     )

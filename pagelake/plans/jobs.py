@@ -24,10 +24,12 @@ from pagelake.operators import clean, responses as resp, summary
 from pagelake.operators.quality import quarantine
 from pagelake.functions.ordering import smallest_per_key
 from pagelake.operators.runs import RUN_ORDER, merge_history, run_versions, version_history
+from pagelake.sources import versions
 from pagelake.sources.storage import (
     exists,
     land_pages,
     read_if_exists,
+    read_page_texts,
     read_table,
     scan_pages,
     write_table,
@@ -103,8 +105,11 @@ def ingest(
     on_error: str = "raise",
     partition_by: Sequence[str] = ("run_id", "page"),
 ) -> StageReport:
-    """Lands each run's accepted pages as raw page files, replacing the bronze folder.
+    """Lands each run's accepted pages as raw page files.
 
+    With ``run_id`` among the partition columns, the pages of the runs in ``responses`` are
+    replaced and other runs' pages stay; a page that such a run no longer has becomes a blank
+    file, which readers skip. Otherwise the whole folder is replaced.
     ``on_error="raise"`` fails before anything is written when a run's page
     sequence ends on an error; ``"stop"`` keeps the pages before it.
     """
@@ -120,8 +125,14 @@ def ingest(
     pages = resp.with_bodies(resp.accepted(latest, cut), responses).observe(
         obs, F.count(F.lit(1)).alias("pages"), F.coalesce(F.sum("records"), F.lit(0)).alias("records")
     )
+    by_run = "run_id" in partition_by and exists(responses.sparkSession, bronze_path)
+    if by_run:
+        stored = read_page_texts(responses.sparkSession, bronze_path, "run_id long, page int").select("run_id", "page")
+        ours = stored.join(responses.select("run_id").distinct(), "run_id", "left_semi")
+        gone = ours.join(resp.accepted(latest, cut), ["run_id", "page"], "left_anti").checkpoint()
+        pages = pages.select(*partition_by, "body").unionByName(gone.select(*partition_by, F.lit("").alias("body")))
     with counted_write(responses.sparkSession):
-        land_pages(pages, bronze_path, partition_by)
+        land_pages(pages, bronze_path, partition_by, dynamic=by_run)
         return StageReport("ingest", _observed(obs))
 
 
@@ -349,16 +360,25 @@ def gold_per_run_from_archive(landed: DataFrame) -> DataFrame:
     return summary.gold(clean.curate(landed, by=["run_id"]), by=["run_id"])
 
 
-def write_gold_per_run(gold: DataFrame, path: str) -> None:
-    """Stores per-run gold partitioned by run; only the runs present are replaced."""
-    write_table(gold.repartition("run_id"), path, ("run_id",), dynamic=True)
+_GOLD_OF_RUN = "run_id long, country string, brewery_type string, count long"
+
+
+def write_gold_per_run(gold: DataFrame, runs: DataFrame, path: str) -> None:
+    """Stores the gold of ``runs`` (a column run_id); other runs keep theirs, and a run without gold loses what it had."""
+    version = versions.new_version()
+    versions.write_version(gold, path, version, ("run_id",))
+    versions.publish(gold.sparkSession, path, version, runs.select(F.col("run_id").alias("entry")).distinct())
+
+
+def read_gold_per_run(spark: SparkSession, path: str) -> DataFrame:
+    return versions.read_entries(spark, path, _GOLD_OF_RUN, "run_id")
 
 
 def refresh_runs(responses: DataFrame, path: str, run_ids: Sequence[int] | None = None) -> None:
     """Backfills per-run gold for ``run_ids`` (all logged runs by default), leaving other runs' gold alone."""
     if run_ids is not None:
         responses = responses.where(F.col("run_id").isin(list(run_ids)))
-    write_gold_per_run(gold_per_run_from_responses(responses), path)
+    write_gold_per_run(gold_per_run_from_responses(responses), responses, path)
 
 
 # ---------------------------------------------------------------- incremental silver

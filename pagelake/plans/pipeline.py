@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from pagelake.operators.runs import RUN_ORDER, runs_in_both
-from pagelake.plans import archive, jobs, publishing
+from pagelake.plans import archive, jobs, publishing, recycling
 from pagelake.sources.lake import fresh_location
 from pagelake.sources.storage import FORMATS, read_page_texts, read_table, write_table
 from pagelake.sources.tables import harvest_runs, landed_records, page_responses
-from pagelake.plans.sql import SILVER, silver_of
+from pagelake.plans.sql import SILVER, SURVIVOR_ORDER, silver_of
 from pagelake.spec import BREWERIES, LANDED_SCHEMA, RECORD_COLUMNS
 
 
@@ -71,19 +71,15 @@ def refresh_every_run(spark: SparkSession, tables: str) -> DataFrame:
     """Backfills per-run gold for every logged run into a table partitioned by run; reads it back."""
     path = fresh_location(spark, "gold_by_run")
     jobs.refresh_runs(page_responses(spark, tables), path)
-    return _read_gold_by_run(spark, path)
+    return jobs.read_gold_per_run(spark, path)
 
 
 def gold_history_from_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Stores the gold of every archived run partitioned by run and reads it back."""
     path = fresh_location(spark, "gold_history")
-    jobs.write_gold_per_run(jobs.gold_per_run_from_archive(landed_records(spark, tables)), path)
-    return _read_gold_by_run(spark, path)
-
-
-def _read_gold_by_run(spark: SparkSession, path: str) -> DataFrame:
-    schema = StructType(list(jobs.GOLD_SCHEMA.fields)).add("run_id", "long")
-    return read_table(spark, path, schema, columns=["run_id", "country", "brewery_type", "count"])
+    landed = landed_records(spark, tables)
+    jobs.write_gold_per_run(jobs.gold_per_run_from_archive(landed), landed, path)
+    return jobs.read_gold_per_run(spark, path)
 
 
 def stage_row_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -171,11 +167,38 @@ def extend_archive_from_log(spark: SparkSession, tables: str) -> DataFrame:
     return archive.read_additions(spark, additions)
 
 
+def recycle_missing_countries(spark: SparkSession, tables: str) -> DataFrame:
+    """Adds breweries without a country to silver where their place tells it; returns the added rows as stored."""
+    lake = fresh_location(spark, "recycled")
+    recycling.recycle_countries(landed_records(spark, tables), lake)
+    return recycling.read_repaired(spark, lake)
+
+
 def compact_bronze_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Rewrites the archive by landing day in few files, without copies of rows; returns the counts per day."""
     return archive.compact_archive(landed_records(spark, tables), fresh_location(spark, "compacted"))
 
 
+REPAIRED_COUNTRIES_SQL = f"""
+WITH silver AS ({SILVER}),
+lacking AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY {SURVIVOR_ORDER}) AS rn FROM landed_records
+    WHERE id IS NOT NULL AND brewery_type IS NOT NULL AND country IS NULL AND id NOT IN (SELECT id FROM silver WHERE id IS NOT NULL)
+  ) WHERE rn = 1
+),
+votes AS (
+  SELECT state_province, city, country, count(*) AS n FROM silver
+  WHERE state_province IS NOT NULL AND city IS NOT NULL AND country IS NOT NULL GROUP BY ALL
+),
+tops AS (
+  SELECT state_province, city, max(country) AS top_country
+  FROM (SELECT *, max(n) OVER (PARTITION BY state_province, city) AS most FROM votes) WHERE n = most
+  GROUP BY state_province, city HAVING count(*) = 1
+)
+SELECT {", ".join("top_country AS country" if c == "country" else f"l.{c}" for c in RECORD_COLUMNS)}
+FROM lacking l JOIN tops t ON t.state_province = l.state_province AND t.city = l.city"""
+
 COMPACTED_DAYS_SQL = """
 WITH kept AS (SELECT DISTINCT * FROM landed_records),
 days AS (SELECT CAST(landed_at AS DATE) AS landed_on, count(*) AS old_rows FROM landed_records GROUP BY 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagelake.operators import runs as ops
+from pagelake.operators.delisted import delisted
 from pagelake.plans.jobs import gold_per_run_from_archive
 from pagelake.plans.sql import RECORD_LIST, silver_of
 from pagelake.spec import RECORD_COLUMNS
@@ -23,6 +24,11 @@ def brewery_churn_between_runs(spark: SparkSession, tables: str) -> DataFrame:
     return ops.churn(landed_records(spark, tables), harvest_runs(spark, tables))
 
 
+def delisted_breweries(spark: SparkSession, tables: str) -> DataFrame:
+    """Breweries that at least one complete run after their last listing no longer had."""
+    return delisted(landed_records(spark, tables), page_responses(spark, tables), harvest_runs(spark, tables))
+
+
 CHURN_SQL = f"""
 WITH {_ORDERED_RUNS_SQL},
 sets AS (SELECT DISTINCT run_id, id FROM landed_records WHERE id IS NOT NULL),

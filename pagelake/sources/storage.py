@@ -37,18 +37,18 @@ READ_OPTIONS_BY_FORMAT: dict[str, dict[str, str]] = {"csv": _CSV_READ}
 FORMATS: tuple[str, ...] = ("parquet", "orc", "json", "csv")
 
 
-def land_pages(pages: DataFrame, path: str, partition_by: Sequence[str] = ("page",)) -> None:
+def land_pages(pages: DataFrame, path: str, partition_by: Sequence[str] = ("page",), dynamic: bool = False) -> None:
     """Writes each page body as its own text file under ``partition_by`` directories.
 
     The whole folder is replaced, so pages of an earlier, longer run do not
-    linger. The text writer ends each file with one line break, which
+    linger; with ``dynamic`` only the given pages are. The text writer ends each file with one line break, which
     ``read_page_texts`` removes again.
     """
     (
         pages.select(*partition_by, "body")
         .repartition(*partition_by)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy(*partition_by)
         .text(path)
     )
@@ -64,7 +64,8 @@ def read_page_texts(spark: SparkSession, path: str, folders: str | None = None)
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
         F.col("value")
     )
-    return files.withColumn("body", body).drop("value")
+    # a blank file marks a page that its run no longer has
+    return files.withColumn("body", body).drop("value").where("body != ''")
 
 
 def scan_pages(
