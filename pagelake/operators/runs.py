@@ -201,58 +201,42 @@ def run_versions(landed: DataFrame, runs: DataFrame) -> DataFrame:
     return smallest_per_key(rows, ["id", *RUN_ORDER], _VALUE_COLUMNS)
 
 
-def version_history(versions: DataFrame) -> DataFrame:
-    """Stretches of consecutive runs with an unchanged record, per id (type 2 history).
+def single_runs(versions: DataFrame) -> DataFrame:
+    """Every version (id, scheduled_at, run_id, record) as a stretch of one run."""
+    return versions.select(
+        "id", *_VALUE_COLUMNS, F.col("scheduled_at").alias("valid_from"), F.lit(1).cast("bigint").alias("runs"),
+        F.col("scheduled_at").alias("last_at"), F.col("run_id").alias("last_run"),
+    )
 
-    ``versions`` holds id, scheduled_at, run_id and the record columns.
+
+def join_stretches(stretches: DataFrame) -> DataFrame:
+    """Joins neighbouring stretches of an id that hold the same record, and ends each where the next begins.
+
+    The stretches of an id may not overlap. Joining some first and the rest later gives the same result.
     """
-    walk = Window.partitionBy("id").orderBy(*RUN_ORDER)
-    record = F.struct(*[F.col(c) for c in _VALUE_COLUMNS])
-    marked = versions.withColumn("_rec", record).withColumn(
+    walk = Window.partitionBy("id").orderBy("last_at", "last_run")
+    marked = stretches.withColumn("_rec", F.struct(*_VALUE_COLUMNS)).withColumn(
         "_new", F.coalesce(~F.col("_rec").eqNullSafe(F.lag("_rec").over(walk)), F.lit(True)).cast("int")
     )
     numbered = marked.withColumn("_stretch", F.sum("_new").over(walk.rowsBetween(Window.unboundedPreceding, 0)))
-    stretches = numbered.groupBy("id", "_stretch").agg(
-        F.min("scheduled_at").alias("valid_from"), F.min("_rec").alias("_rec"), F.count(F.lit(1)).alias("runs")
+    joined = numbered.groupBy("id", "_stretch").agg(
+        F.min("_rec").alias("_rec"), F.min("valid_from").alias("valid_from"), F.sum("runs").alias("runs"),
+        F.max(F.struct("last_at", "last_run")).alias("_last"),
     )
-    return stretches.select(
+    return joined.select(
         "id", *[F.col(f"_rec.{c}").alias(c) for c in _VALUE_COLUMNS],
         "valid_from",
         F.lead("valid_from").over(Window.partitionBy("id").orderBy("_stretch")).alias("valid_to"),
-        "runs",
+        "runs", "_last.last_at", "_last.last_run",
     )
 
 
-def merge_history(history: DataFrame, versions: DataFrame) -> DataFrame:
-    """Merges one run's versions (id, scheduled_at, run_id, record) into a history table.
+def version_history(versions: DataFrame) -> DataFrame:
+    """Stretches of consecutive runs with an unchanged record, per id (type 2 history).
 
-    An id whose open stretch holds the same record gets one more run; a changed
-    id has its open stretch closed at the run's time and a new one opened; ids
-    the run did not land are left as they are.
+    ``versions`` holds id, scheduled_at, run_id and the record columns.
     """
-    record = F.struct(*[F.col(c) for c in _VALUE_COLUMNS])
-    open_rows = history.where(F.col("valid_to").isNull())
-    closed = history.where(F.col("valid_to").isNotNull())
-    new = versions.select("id", "scheduled_at", record.alias("_new"))
-    cur = open_rows.select("id", record.alias("_old"), "valid_from", "runs")
-    both = cur.join(new, "id", "full")
-    same = both.where(F.col("_old").eqNullSafe(F.col("_new")))
-    changed = both.where(~F.col("_old").eqNullSafe(F.col("_new")))
-
-    def rows(rec: str, valid_from: Column, valid_to: Column, runs: Column, where: Column) -> DataFrame:
-        return changed.where(where).select(
-            "id", *[F.col(f"{rec}.{c}").alias(c) for c in _VALUE_COLUMNS],
-            valid_from.alias("valid_from"), valid_to.alias("valid_to"), runs.cast("bigint").alias("runs"),
-        )
-
-    extended = same.select(
-        "id", *[F.col(f"_old.{c}").alias(c) for c in _VALUE_COLUMNS], "valid_from",
-        F.lit(None).cast("timestamp").alias("valid_to"), (F.col("runs") + 1).cast("bigint").alias("runs"),
-    )
-    untouched = rows("_old", F.col("valid_from"), F.lit(None).cast("timestamp"), F.col("runs"), F.col("_new").isNull())
-    closing = rows("_old", F.col("valid_from"), F.col("scheduled_at"), F.col("runs"), F.col("_new").isNotNull() & F.col("_old").isNotNull())
-    opening = rows("_new", F.col("scheduled_at"), F.lit(None).cast("timestamp"), F.lit(1), F.col("_new").isNotNull())
-    return closed.unionByName(extended).unionByName(untouched).unionByName(closing).unionByName(opening)
+    return join_stretches(single_runs(versions)).drop("last_at", "last_run")
 
 
 def _snapshot_diff(cur: DataFrame, prev: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -290,15 +274,20 @@ def change_feed(landed: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def latest_valid_rows(timed: DataFrame) -> DataFrame:
+    """Per id, the complete row of the latest run (smallest page, then smallest record), as landed.
+
+    ``timed`` holds the record, run_id, page and scheduled_at, and so does the result, which can be merged again.
+    """
+    valid = timed.where(F.col("id").isNotNull() & F.col("country").isNotNull() & F.col("brewery_type").isNotNull())
+    keyed = valid.withColumns({"_later": -F.unix_micros("scheduled_at"), "_higher": -F.col("run_id")})
+    order = ["_later", "_higher", "page", *_VALUE_COLUMNS]
+    return smallest_per_key(keyed, ["id"], order, ["run_id", "scheduled_at"]).drop("_later", "_higher")
+
+
 def latest_valid_records(landed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per id, the complete record from the latest run that landed one (smallest page, then smallest record)."""
-    valid = landed.where(
-        F.col("id").isNotNull() & F.col("country").isNotNull() & F.col("brewery_type").isNotNull()
-    ).join(runs.select(*RUN_ORDER), "run_id")
-    keyed = valid.withColumns(
-        {"_later": -F.unix_micros("scheduled_at"), "_higher": -F.col("run_id")}
-    )
-    winners = smallest_per_key(keyed, ["id"], ["_later", "_higher", "page", *_VALUE_COLUMNS], ["run_id"])
+    """Per id, the complete record from the latest run that landed one, with its country trimmed."""
+    winners = latest_valid_rows(landed.join(runs.select(*RUN_ORDER), "run_id"))
     return trim_columns(winners, BREWERIES.trimmed).select(*RECORD_COLUMNS, "run_id")
 
 

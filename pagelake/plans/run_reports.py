@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagelake.operators import runs as ops
 from pagelake.operators.delisted import delisted
+from pagelake.plans import merging
 from pagelake.plans.jobs import gold_per_run_from_archive
 from pagelake.plans.sql import RECORD_LIST, silver_of
 from pagelake.spec import RECORD_COLUMNS
+from pagelake.sources.lake import fresh_location
 from pagelake.sources.tables import harvest_runs, landed_records, page_responses
 
 # Runs in both tables, numbered in run order, with the run before each.
@@ -127,8 +129,9 @@ WHERE h.finished_at IS NULL OR h.state IS NULL OR h.state <> 'success'"""
 
 def brewery_history(spark: SparkSession, tables: str) -> DataFrame:
     """Each brewery's versions across runs: one row per stretch of runs with an unchanged record."""
-    versions = ops.run_versions(landed_records(spark, tables), harvest_runs(spark, tables))
-    return ops.version_history(versions)
+    root = fresh_location(spark, "history")
+    merging.update_history(landed_records(spark, tables), harvest_runs(spark, tables), root)
+    return merging.read_history(spark, root)
 
 
 def silver_change_feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -138,7 +141,9 @@ def silver_change_feed(spark: SparkSession, tables: str) -> DataFrame:
 
 def incremental_silver_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Per id, the complete record from the latest run that landed one, with that run's id."""
-    return ops.latest_valid_records(landed_records(spark, tables), harvest_runs(spark, tables))
+    root = fresh_location(spark, "silver")
+    merging.update_silver(landed_records(spark, tables), harvest_runs(spark, tables), root)
+    return merging.read_silver(spark, root)
 
 
 LATEST_VALID_RECORD_SQL = f"""

@@ -19,10 +19,9 @@ from pagelake.functions.ordering import nulls_last_key
 from pagelake.functions.text import silver_text
 from pagelake.operators import summary
 from pagelake.operators.clean import all_present, trim_columns
-from pagelake.operators.runs import RUN_ORDER
+from pagelake.plans.merging import merge_latest
 from pagelake.sources.storage import read_table, write_table
-from pagelake.spec import BREWERIES, LANDED_SCHEMA, RECORD_COLUMNS
-
+from pagelake.spec import BREWERIES, LANDED_SCHEMA
 
 
 def read_landed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -101,32 +100,19 @@ def curate_stream(
 
 
 def upsert_latest_stream(
-    landed: DataFrame,
-    runs: DataFrame,
-    silver_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    state_partitions: int | None = None,
+    landed: DataFrame, runs: DataFrame, silver_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keeps silver at each id's complete record from its latest run, as files arrive.
 
-    The scheduler record is a static table joined to the stream. The state
-    keeps, per id, the smallest (latest run, smallest page, smallest record)
-    key, so a late file of an older run never displaces a newer run's row.
+    Every micro-batch is merged into the stored silver by id, which rewrites only the buckets it has
+    ids of. The stream keeps no state; a batch that a restart repeats changes nothing, and a
+    late file of an older run never displaces a newer run's row.
     """
-    valid = landed.where(F.col("id").isNotNull() & all_present(BREWERIES.required))
-    timed = valid.join(runs.select(*RUN_ORDER), "run_id").withColumns(
-        {"_later": -F.unix_micros("scheduled_at"), "_higher": -F.col("run_id")}
-    )
-    order = ["_later", "_higher", "page", *BREWERIES.order_columns]
-    candidates = _smallest_per_id(timed, order, ["run_id"])
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = _unpack(batch, [*BREWERIES.order_columns, "run_id"])
-        silver = trim_columns(rows, BREWERIES.trimmed).select(*RECORD_COLUMNS, "run_id")
-        write_table(silver.hint("rebalance", "country"), silver_path, ("country",))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(batch, runs, silver_root)
 
-    return start_stream(candidates, publish, checkpoint, "complete", available_now, state_partitions)
+    return start_stream(landed, merge, checkpoint, "append", available_now)
 
 
 HOURLY_SCHEMA = StructType(

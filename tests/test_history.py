@@ -8,7 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from pagelake.operators import runs as ops
-from pagelake.plans import jobs
+from pagelake.plans import merging
+from pagelake.sources import versions
 from pagelake.sources.tables import harvest_runs, landed_records
 
 
@@ -43,9 +44,11 @@ def test_history_merged_run_by_run_equals_batch_history(spark, data_root):
     versions = ops.run_versions(landed, runs).persist()
     batch = ops.version_history(versions)
     order = [r.run_id for r in versions.select(*ops.RUN_ORDER).distinct().orderBy(*ops.RUN_ORDER).collect()]
-    history = spark.createDataFrame([], batch.schema)
+    history = ops.single_runs(versions.where("false"))
     for run_id in order:
-        history = ops.merge_history(history, versions.where(F.col("run_id") == run_id)).checkpoint()
+        new = ops.single_runs(versions.where(F.col("run_id") == run_id))
+        history = ops.join_stretches(history.unionByName(new)).drop("valid_to").checkpoint()
+    history = ops.join_stretches(history).select(*batch.columns)
     assert history.exceptAll(batch).count() == 0 and batch.exceptAll(history).count() == 0
     versions.unpersist()
 
@@ -56,13 +59,38 @@ def test_merging_runs_in_steps_equals_merging_all_at_once(spark, data_root, scra
     run_ids = sorted(r.run_id for r in landed.select("run_id").distinct().collect())
     later = run_ids[len(run_ids) // 2 :]
     root = os.path.join(scratch, "silver")
-    assert jobs.merge_runs(landed.where(F.col("run_id").isin(later)), runs, root) == 1
-    assert jobs.merge_runs(landed, runs, root) == 2
-    assert jobs.merge_runs(landed, runs, root) == 2
-    merged = jobs.read_merged_silver(spark, root)
+    assert merging.update_silver(landed.where(F.col("run_id").isin(later)), runs, root, buckets=4) > 0
+    assert merging.update_silver(landed, runs, root) > 0
+    assert merging.update_silver(landed, runs, root) == 0
+    merged = merging.read_silver(spark, root)
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
 
 
+def test_late_files_of_merged_runs_are_merged(spark, data_root, scratch):
+    landed, runs = _tables(spark, data_root)
+    on_time = landed.where(F.crc32(F.encode("source_file", "utf-8")) % 3 != 0)
+    silver, history = os.path.join(scratch, "silver"), os.path.join(scratch, "history")
+    for files in (on_time, landed):
+        assert merging.update_silver(files, runs, silver, buckets=4) > 0
+        assert merging.update_history(files, runs, history, buckets=4) > 0
+    for got, want in (
+        (merging.read_silver(spark, silver), ops.latest_valid_records(landed, runs)),
+        (merging.read_history(spark, history), ops.version_history(ops.run_versions(landed, runs))),
+    ):
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_merge_rewrites_only_the_buckets_it_has_ids_of(spark, data_root, scratch):
+    landed, runs = _tables(spark, data_root)
+    root = os.path.join(scratch, "silver")
+    merging.merge_latest(landed, runs, root, buckets=8)
+    before = {r.entry: r.version for r in versions.current_versions(spark, root).collect()}
+    merging.merge_latest(landed.where(F.col("id") == landed.where("id IS NOT NULL AND country IS NOT NULL").first().id), runs, root)
+    after = {r.entry: r.version for r in versions.current_versions(spark, root).collect()}
+    assert len(before) == len(after) == 8 and sum(before[k] != after[k] for k in before) == 1
+
+
 def test_churn_counts_set_differences(spark):
     t = dt.datetime(2026, 3, 1)
     runs = spark.createDataFrame(
@@ -94,11 +122,11 @@ def test_stored_history_merged_as_runs_land_equals_batch_history(spark, data_roo
     expected = ops.version_history(ops.run_versions(landed, runs))
     order = [r.run_id for r in ops.runs_in_both(landed, runs).orderBy(*ops.RUN_ORDER).collect()]
     root = os.path.join(scratch, "history")
-    assert jobs.update_history(landed.where(F.col("run_id").isin(order[:2])), runs, root) == 1
-    assert jobs.update_history(landed.where(F.col("run_id").isin(order[:3])), runs, root) == 2
-    assert jobs.update_history(landed, runs, root) == 3
-    assert jobs.update_history(landed, runs, root) == 3
-    got = jobs.read_history(spark, root)
+    assert merging.update_history(landed.where(F.col("run_id").isin(order[:2])), runs, root, buckets=4) > 0
+    assert merging.update_history(landed.where(F.col("run_id").isin(order[:3])), runs, root, buckets=4) > 0
+    assert merging.update_history(landed, runs, root) > 0
+    assert merging.update_history(landed, runs, root) == 0
+    got = merging.read_history(spark, root)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
@@ -107,9 +135,9 @@ def test_stored_history_rebuilds_when_an_older_run_arrives(spark, data_root, scr
     expected = ops.version_history(ops.run_versions(landed, runs))
     order = [r.run_id for r in ops.runs_in_both(landed, runs).orderBy(*ops.RUN_ORDER).collect()]
     root = os.path.join(scratch, "history")
-    jobs.update_history(landed.where(F.col("run_id") != order[1]), runs, root)
-    jobs.update_history(landed, runs, root)
-    got = jobs.read_history(spark, root)
+    merging.update_history(landed.where(F.col("run_id") != order[1]), runs, root)
+    merging.update_history(landed, runs, root)
+    got = merging.read_history(spark, root)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 

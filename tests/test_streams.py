@@ -10,10 +10,10 @@ import json
 import os
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pagelake.operators import clean, responses as resp, summary
 from pagelake.operators.runs import latest_valid_records
+from pagelake.plans import merging
 from pagelake.plans.jobs import read_gold
 from pagelake.sources.storage import read_table
 from pagelake.spec import BREWERIES, RECORD_COLUMNS
@@ -70,8 +70,7 @@ def test_latest_version_upsert_ignores_late_files_of_older_runs(spark, scratch):
     for i, batch in enumerate(BATCHES):
         land(spark, source, batch, i)
     bronze.upsert_latest_stream(bronze.read_landed(spark, source + "/*", 1), runs, silver, ck).awaitTermination()
-    schema = StructType(list(BREWERIES.schema.fields)).add("run_id", "long")
-    got = read_table(spark, silver, schema)
+    got = merging.read_silver(spark, silver)
     expected = latest_valid_records(all_rows(spark), runs)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert {r.id: r.name for r in got.collect()}["a"] == "Alder"
