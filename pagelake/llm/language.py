@@ -30,7 +30,7 @@ SAMPLE_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 40
 RIDGE = 1e-2
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER_SIGN = re.compile(r"[^\W\d_]")
 
 
 def presence(texts: pa.Array) -> np.ndarray:
@@ -98,23 +98,24 @@ def _folded(marks: np.ndarray, whiten: np.ndarray, solved: np.ndarray) -> np.nda
 
 
 def labelled_sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[np.ndarray, list[str]]:
-    """Presence rows and languages of about ``per_language`` texts of each language, chosen by a hash of the text.
+    """Presence rows and languages of about ``per_language`` different texts of each language, chosen by a hash of the text.
 
-    Only fixed-size presence rows reach the driver, however long the texts are.
+    Copies of a text count once. Only fixed-size presence rows reach the driver, however long the texts are.
     """
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in np.packbits(presence(texts), axis=1)], pa.binary())
 
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_texts"))
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", F.xxhash64("text").alias("digest"))
+    counts = known.groupBy("lang", "digest").agg(F.lit(1)).groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
     steps = 1_000_000
-    place = F.pmod(F.xxhash64("text"), F.lit(steps))
     rows = (
         known.join(F.broadcast(counts), "lang")
-        .where(place * F.col("_texts") < steps * per_language)
-        .select("lang", F.xxhash64("text").alias("_order"), packed("text").alias("_bits"))
+        .where(F.pmod("digest", F.lit(steps)) * F.col("texts") < steps * per_language)
+        .groupBy("lang", "digest")
+        .agg(F.first("text").alias("text"))
+        .select("lang", "digest", packed("text").alias("bits"))
         .collect()
     )
     rows.sort(key=lambda row: (row[0], row[1], row[2]))
@@ -122,6 +123,11 @@ def labelled_sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     return bits, [row[0] for row in rows]
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; signs such as a half or a raised two are none."""
+    return any(found[0].isalpha() for found in _LETTER_OR_NUMBER_SIGN.finditer(text))
+
+
 def predict(text: Column, model: LanguageModel) -> Column:
     """``struct<lang: string, score: double>`` of a text column; ``und`` with score 0 for null and for texts without a letter."""
 
@@ -133,7 +139,7 @@ def predict(text: Column, model: LanguageModel) -> Column:
             sure = np.clip(scores[np.arange(len(best)), best], 0, 1).astype(float)
         names, values = [], []
         for i, text in enumerate(texts.to_pylist()):
-            known = bool(model.languages) and text is not None and _LETTER.search(text) is not None
+            known = bool(model.languages) and text is not None and has_letter(text)
             names.append(model.languages[best[i]] if known else UNKNOWN)
             values.append(sure[i] if known else 0.0)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(values, pa.float64())], ["lang", "score"])
