@@ -124,16 +124,15 @@ def whole_copies(lengths: DataFrame, targets: DataFrame) -> DataFrame:
     return cells.select("place", "size", "docs", "copies")
 
 
-def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTAL) -> DataFrame:
-    """The documents with ``size``, ``source_size``, ``target`` (their source's) and ``copies``, how often the mix takes them.
+def _own(documents: DataFrame, leave: tuple[str, ...] = ()) -> list[Column]:
+    """The documents' own columns, which ``_taken`` keeps under numbers so that none can clash with its own."""
+    return [F.col(f"column_{i}").alias(name) for i, name in enumerate(documents.columns) if name.lower() not in leave]
 
-    Documents need doc_id, text and source; a null source is one of its own. The
-    same input always gives the same copies, but for rows alike in doc_id,
-    source and size, which may trade places. Columns of those four names are replaced.
-    """
+
+def _taken(documents: DataFrame, weights: tuple[int, ...], total: float) -> DataFrame:
     shared_root(documents.sparkSession)
-    columns = [c for c in documents.columns if c not in ("size", "source_size", "target", "copies")]
-    sized = documents.select(*columns, words(F.col("text")).alias("size")).withColumn(
+    numbered = [F.col(f"`{name}`").alias(f"column_{i}") for i, name in enumerate(documents.columns)]
+    sized = documents.select(*numbered, "doc_id", "source", words(F.col("text")).alias("size")).withColumn(
         "_range", F.pmod(F.xxhash64("doc_id"), F.lit(RANGES))
     )
     counts = sized.groupBy("source", "size", "_range").agg(F.count(F.lit(1)).alias("docs")).checkpoint()
@@ -161,9 +160,21 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float =
     )
     turn = F.row_number().over(Window.partitionBy("_source", "_size", "_of").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
     taken = (F.col("_each") + F.when(turn <= F.col("_extra"), 1).otherwise(0)).cast("long")
-    return met.select(*columns, "size", "source_size", "target", taken.alias("copies"))
+    return met.select(*[f"column_{i}" for i in range(len(documents.columns))], "size", "source_size", "target", taken.alias("copies"))
+
+
+def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTAL) -> DataFrame:
+    """The documents with ``size``, ``source_size``, ``target`` (their source's) and ``copies``, how often the mix takes them.
+
+    Documents need doc_id, text and source; a null source is one of its own. The
+    same input always gives the same copies, but for rows alike in doc_id,
+    source and size, which may trade places. Columns of those four names are replaced.
+    """
+    found = ("size", "source_size", "target", "copies")
+    return _taken(documents, weights, total).select(*_own(documents, found), *found)
 
 
 def repeat_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: every document as many times as it is taken, with its own columns."""
-    return mix(documents).where(F.col("copies") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*documents.columns)
+    taken = _taken(documents, WEIGHTS, TOTAL).where("copies > 0")
+    return taken.withColumn("turn", F.explode(F.sequence(F.lit(1), "copies"))).select(*_own(documents))

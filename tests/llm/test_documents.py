@@ -177,6 +177,35 @@ def test_languages_are_told_apart(spark, documents, nothing):
     assert {r.lang_pred for r in language.identify(documents, nothing).collect()} == {"und"}
 
 
+def test_a_language_of_copies_is_learned_and_number_signs_are_no_letters(spark):
+    made = [(i, "schlung eitpf ungschl " * 3, "bb") for i in range(3000)] + [(i, f"kato miru toka {'ka' * (i % 9)} mi", "aa") for i in range(60)]
+    known = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    bits, languages = language.labelled_sample(known, per_language=5)
+    assert languages.count("bb") == 1 and 1 <= languages.count("aa") <= 9 and len(bits) == len(languages)
+    asked = spark.createDataFrame([(1, "eitpf schlung"), (2, "miru kato"), (3, "\u00bd 5\u00b2")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify(asked, known).collect()} == {1: "bb", 2: "aa", 3: "und"}
+
+
+def test_mix_targets_follow_the_weights_and_columns_of_any_name_survive(spark):
+    """Sources weigh 3, 1, 2, 3: shares of 150% of all words, at most twice a source's own, the excess shared anew."""
+    words = {"a": 100, "b": 400, "c": 400, None: 100}
+    made = [(10 * n + k, source, "w " * (size // 10), n, k, "x", "y", 7) for n, (source, size) in enumerate(words.items()) for k in range(10)]
+    names = "doc_id long, source string, text string, _source int, _size int, _range string, _copy string, size int"
+    docs = spark.createDataFrame(made, names)
+    weights, left, want = dict(zip(words, (3, 1, 2, 3))), 1.5 * sum(words.values()), {}
+    while over := [s for s in weights if s not in want and left * weights[s] / sum(w for t, w in weights.items() if t not in want) > 2 * words[s]]:
+        want |= {s: 2.0 * words[s] for s in over}
+        left = 1.5 * sum(words.values()) - sum(want.values())
+    open_ = [s for s in weights if s not in want]
+    want |= {s: left * weights[s] / sum(weights[t] for t in open_) for s in open_}
+    mixed = mixing.mix(docs).collect()
+    assert all(abs(r.target - want[r.source]) < 1e-6 for r in mixed)
+    assert all(abs(sum(r.size * r.copies for r in mixed if r.source == s) - want[s]) <= words[s] // 10 for s in words)
+    repeated = mixing.repeat_documents(docs)
+    assert repeated.schema == docs.schema and set(map(tuple, repeated.collect())) <= set(made)
+    assert repeated.count() == sum(r.copies for r in mixed)
+
+
 def test_toxic_documents_are_found(spark, documents, nothing):
     """``blarg`` and its like are made-up insults."""
     rng = random.Random(3)
