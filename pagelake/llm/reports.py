@@ -90,5 +90,5 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the log probability of all its tokens and their mean, from a network trained on the corpus."""
-    scored = pseudolikelihood.scored(documents(spark, tables_dir).select("doc_id", "text"))
+    scored = pseudolikelihood.scored(documents(spark, tables_dir), ["doc_id"])
     return scored.select("doc_id", "n_tokens", "log_prob", (F.col("log_prob") / F.nullif("n_tokens", F.lit(0))).alias("mean_log_prob"))

@@ -233,6 +233,17 @@ def test_likelihood_prefers_text_like_the_corpus(spark, documents, nothing):
     assert pseudolikelihood.scored(nothing).count() == 0
 
 
+def test_training_learns_the_order_of_words(spark):
+    """Both last texts have the same words, so that only what was learned about neighbours tells them apart."""
+    cycle = [f"w{i}" for i in range(12)]
+    ordered = [" ".join(cycle[(start + i) % 12] for i in range(60)) for start in range(12)]
+    shuffled = " ".join(random.Random(2).sample(ordered[0].split(), 60))
+    table = spark.createDataFrame(list(enumerate(ordered * 300 + [ordered[0], shuffled])), "doc_id long, text string").repartition(2)
+    found = {r.doc_id: r.log_prob for r in pseudolikelihood.scored(table).where("doc_id >= 3600").collect()}
+    guess = 60 * math.log(1 / 12)
+    assert found[3600] > guess / 2 > guess > found[3601]
+
+
 def test_every_position_is_trained_on_once():
     texts = [np.arange(1, size + 1) for size in (5, 0, 1, 40, 2)]
     _, at = pseudolikelihood.laid_out(texts)
@@ -248,7 +259,6 @@ def test_every_word_has_its_own_likelihood(spark, monkeypatch):
     texts += ["w1 w2 zzing w3 w4", "w1 w2 qqing w3 w4"] + ["w5 w6 qqing"] * 3 + [None, ""]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     count = {word: " ".join(filter(None, texts)).split().count(word) for word in ("zzing", "qqing")}
-    monkeypatch.setattr(pseudolikelihood, "FREQUENT", 20)
     found = []
     for known in (1_000_000, 200):  # all words known to every task; the rarer ones joined
         monkeypatch.setattr(pseudolikelihood, "KNOWN", known)
