@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagelake.operators import clean, quality, summary
-from pagelake.plans.sql import RECORD_LIST, SURVIVOR_ORDER
+from pagelake.plans.sql import RECORD_LIST, SURVIVOR_ORDER, WHITE_SPACE
 from pagelake.sources.tables import landed_records
 from pagelake.spec import LANDING_COLUMNS, RECORD_COLUMNS
 
@@ -59,12 +59,9 @@ def country_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
     return quality.spelling_variants(landed_records(spark, tables))
 
 
-# Unicode white space (the White_Space property) as an RE2 class body.
-_WHITE_SPACE = "\\t\\n\\x0B\\f\\r \\x85\\xA0\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
-
 SPELLING_VARIANTS_SQL = f"""
 WITH v AS (
-  SELECT country, lower(regexp_replace(country, '^[{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+$', '', 'g')) AS form
+  SELECT country, lower(regexp_replace(country, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g')) AS form
   FROM landed_records WHERE country IS NOT NULL
 )
 SELECT form, list_sort(list(DISTINCT country)) AS variants, count(*) AS rows

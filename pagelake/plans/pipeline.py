@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from pagelake.operators.runs import RUN_ORDER, runs_in_both
-from pagelake.plans import archive, jobs, publishing, recycling
+from pagelake.plans import archive, jobs, publishing, recycling, standardising
 from pagelake.sources.lake import fresh_location
 from pagelake.sources.storage import FORMATS, read_page_texts, read_table, write_table
 from pagelake.sources.tables import harvest_runs, landed_records, page_responses
-from pagelake.plans.sql import SILVER, SURVIVOR_ORDER, silver_of
+from pagelake.plans.sql import SILVER, SURVIVOR_ORDER, WHITE_SPACE, silver_of
 from pagelake.spec import BREWERIES, LANDED_SCHEMA, RECORD_COLUMNS
 
 
@@ -174,6 +174,27 @@ def recycle_missing_countries(spark: SparkSession, tables: str) -> DataFrame:
     return recycling.read_repaired(spark, lake)
 
 
+def standardise_silver(spark: SparkSession, tables: str) -> DataFrame:
+    """Stores silver with one spelling per country and brewery type; returns the gold table made from it."""
+    lake = fresh_location(spark, "standardised")
+    standardising.standardise(landed_records(spark, tables), lake)
+    return standardising.read_gold(spark, lake)
+
+
+STANDARDISED_GOLD_SQL = f"""
+WITH stripped AS (
+  SELECT regexp_replace(country, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g') AS spelling,
+    nullif(lower(regexp_replace(brewery_type, '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g')), '') AS brewery_type
+  FROM ({SILVER})
+),
+standards AS (
+  SELECT lower(spelling) AS form, spelling AS country FROM stripped WHERE spelling <> '' GROUP BY spelling
+  QUALIFY row_number() OVER (PARTITION BY lower(spelling) ORDER BY count(*) DESC, spelling) = 1
+)
+SELECT standards.country, brewery_type, count(*) AS count
+FROM stripped LEFT JOIN standards ON form = lower(spelling) GROUP BY ALL"""
+
+
 def compact_bronze_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Rewrites the archive by landing day in few files, without copies of rows; returns the counts per day."""
     return archive.compact_archive(landed_records(spark, tables), fresh_location(spark, "compacted"))

@@ -7,6 +7,9 @@ DuckDB in the tests and spell out every NULL ordering.
 
 from pagelake.spec import RECORD_COLUMNS
 
+# Unicode white space (the White_Space property) as an RE2 class body.
+WHITE_SPACE = "\\t\\n\\x0B\\f\\r \\x85\\xA0\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
+
 RECORD_LIST = ", ".join(RECORD_COLUMNS)
 
 # The survivor order: every record column but the id, ascending, NULLs last.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pagelake.plans import jobs, recycling
+from pagelake.plans import jobs, recycling, standardising
 from pagelake.sources.storage import read_page_texts
 from pagelake.spec import LANDED_SCHEMA
 
@@ -42,3 +42,19 @@ def test_missing_countries_come_from_the_place_if_it_agrees(spark, scratch):
         assert [(r.id, r.country) for r in recycling.read_repaired(spark, scratch).collect()] == [("new", "Peru")]
         assert {r.id for r in recycling.read_quarantine(spark, scratch).collect()} == {"tie", "far"}
         assert recycling.read_silver(spark, scratch).count() == 6
+
+
+def test_silver_gets_one_spelling_per_country_and_type(spark, scratch):
+    def row(id, country, kind):
+        return tuple({"id": id, "country": country, "brewery_type": kind}.get(c) for c in LANDED_SCHEMA.names)
+
+    rows = [row("a", "Peru", "bar"), row("b", "\tPeru", "Bar"), row("c", "peru", " bar\u00a0"), row("d", "Österreich", "nano"), row("e", "österreich", "nano")]
+    rows += [row("f", "Austria", "nano"), row("g", "\u00a0", "\t"), row("h", "  ", "nano"), row(None, "PERU ", "bar"), row("gone", None, "bar")]
+    want = [("Austria", "nano", 1), ("None", "None", 1), ("None", "nano", 1), ("Peru", "bar", 4), ("Österreich", "nano", 2)]
+    landed = spark.createDataFrame(rows, LANDED_SCHEMA)
+    assert standardising.standardise(landed, scratch).rows == {"silver": 9, "gold": 5, "spellings": 8}
+    assert sorted((str(r.country), str(r.brewery_type), r["count"]) for r in standardising.read_gold(spark, scratch).collect()) == want
+    standards = {(r.field, r.spelling): r.standard for r in standardising.read_spellings(spark, scratch).collect()}
+    assert standards["country", "\tPeru"] == standards["country", "peru"] == "Peru" and standards["brewery_type", "\t"] is None
+    again = standardising.standardised(standardising.read_silver(spark, scratch))
+    assert again.count() == 9 and standardising.replaced_spellings(again).isEmpty()
