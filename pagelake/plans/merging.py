@@ -33,10 +33,16 @@ def _files_log(root: str) -> str:
     return f"{root.rstrip('/')}/merged_files"
 
 
+def _undone_log(root: str) -> str:
+    return f"{root.rstrip('/')}/undone_runs"
+
+
 def _new_files(landed: DataFrame, runs: DataFrame, root: str) -> DataFrame:
-    """The files not merged yet. A file written anew counts as new, and so does one without a name or time."""
+    """The files not merged yet, but for those of undone runs. A file written anew counts as new, and so does one without a name or time."""
     shared_root(landed.sparkSession)
     files = landed.join(runs.select("run_id"), "run_id", "left_semi").select(*_FILE).distinct()
+    if exists(landed.sparkSession, _undone_log(root)):
+        files = files.join(landed.sparkSession.read.schema("run_id long").parquet(_undone_log(root)), "run_id", "left_anti").select(*_FILE)
     if exists(landed.sparkSession, _files_log(root)):
         files = files.join(landed.sparkSession.read.schema(_FILES).parquet(_files_log(root)), _FILE, "left_anti")
     return files.checkpoint()
@@ -85,6 +91,29 @@ def update_silver(landed: DataFrame, runs: DataFrame, root: str, buckets: int =
     return count
 
 
+def undo_run(landed: DataFrame, runs: DataFrame, root: str, run_id: int) -> DataFrame:
+    """Takes a run back out of the stored silver; returns the breweries whose record came from it.
+
+    Each gets the record that silver would have without the run (``change`` is restored), or goes if no
+    other run has a complete one (removed, with NULL in the record's columns). Other breweries keep their rows. Files
+    of the run that land later are not merged either. Undoing a run again changes nothing.
+    """
+    spark = landed.sparkSession
+    shared_root(spark)
+    stored = versions.read_entries(spark, root, _SILVER, "bucket")
+    lost = stored.where(F.col("run_id") == run_id).select("id", "bucket").checkpoint()
+    others = landed.where(F.col("run_id") != run_id).join(lost, "id", "left_semi").join(runs.select(*RUN_ORDER), "run_id")
+    restored = latest_valid_rows(others).join(lost, "id").checkpoint()
+    touched = lost.select("bucket").distinct().checkpoint()
+    if not touched.isEmpty():
+        kept = stored.join(F.broadcast(touched), "bucket", "left_semi").where(F.col("run_id") != run_id)
+        _replace_buckets(kept.unionByName(restored.select(*kept.columns)), touched, root)
+    spark.createDataFrame([(run_id,)], "run_id long").coalesce(1).write.mode("append").parquet(_undone_log(root))
+    found = trim_columns(restored, BREWERIES.trimmed).select(*RECORD_COLUMNS, "run_id", F.lit("restored").alias("change"))
+    changes = lost.select("id").join(found, "id", "left").withColumn("change", F.coalesce("change", F.lit("removed")))
+    return changes.select("id", "change", "run_id", *[c for c in RECORD_COLUMNS if c != "id"])
+
+
 def read_silver(spark: SparkSession, root: str) -> DataFrame:
     """The stored silver: the record, its country trimmed, and the run it comes from."""
     return trim_columns(versions.read_entries(spark, root, _SILVER, "bucket"), BREWERIES.trimmed).select(*RECORD_COLUMNS, "run_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagelake.operators import runs as ops
 from pagelake.operators.delisted import delisted
@@ -158,6 +159,27 @@ FROM (
 ) ranked WHERE rn = 1"""
 
 
+def undo_bad_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Takes the latest landed run back out of the merged silver; returns the breweries restored or removed by that."""
+    landed, runs, root = landed_records(spark, tables), harvest_runs(spark, tables), fresh_location(spark, "silver")
+    merging.update_silver(landed, runs, root)
+    latest = ops.runs_in_both(landed, runs).orderBy(*[F.desc(c) for c in ops.RUN_ORDER]).first()["run_id"]
+    return merging.undo_run(landed, runs, root, latest)
+
+
+UNDONE_RUN_SQL = f"""
+WITH last_run AS (
+  SELECT run_id FROM harvest_runs WHERE run_id IN (SELECT run_id FROM landed_records)
+  ORDER BY scheduled_at DESC, run_id DESC LIMIT 1
+),
+other_runs AS (SELECT * FROM landed_records WHERE run_id <> (SELECT run_id FROM last_run)),
+merged AS ({LATEST_VALID_RECORD_SQL}),
+without AS ({LATEST_VALID_RECORD_SQL.replace("FROM landed_records", "FROM other_runs")})
+SELECT merged.id, CASE WHEN without.id IS NULL THEN 'removed' ELSE 'restored' END AS change, without.run_id,
+       {", ".join("without." + c for c in RECORD_COLUMNS if c != "id")}
+FROM merged LEFT JOIN without ON merged.id = without.id WHERE merged.run_id = (SELECT run_id FROM last_run)"""
+
+
 def gold_history_from_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Gold of every run in the archive, each run's rows curated on their own."""
     return gold_per_run_from_archive(landed_records(spark, tables))

@@ -141,6 +141,21 @@ def test_stored_history_rebuilds_when_an_older_run_arrives(spark, data_root, scr
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_undoing_a_run_equals_never_merging_it(spark, data_root, scratch):
+    landed, runs = _tables(spark, data_root)
+    bad = ops.runs_in_both(landed, runs).orderBy(F.desc("scheduled_at"), F.desc("run_id")).first()["run_id"]
+    only_there = landed.where(F.col("run_id") == bad).limit(1).withColumns({"id": F.lit("new"), "country": F.lit("Peru"), "brewery_type": F.lit("bar")})
+    archive = landed.unionByName(only_there).checkpoint()
+    merging.update_silver(archive, runs, scratch, buckets=4)
+    changes = {r.id: r.change for r in merging.undo_run(archive, runs, scratch, bad).collect()}
+    assert changes["new"] == "removed" and "restored" in changes.values()
+    assert merging.undo_run(archive, runs, scratch, bad).count() == 0
+    late = landed.where(F.col("run_id") == bad).withColumn("source_file", F.lit("late.json"))
+    assert merging.update_silver(late, runs, scratch) == 0
+    got, want = merging.read_silver(spark, scratch), ops.latest_valid_records(landed.where(F.col("run_id") != bad), runs)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_late_files_count_earlier_landings_of_later_runs(spark):
     t = dt.datetime(2026, 3, 1, 6, 0)
     h = dt.timedelta(hours=1)
