@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -48,6 +49,14 @@ def test_only_runs_that_pass_are_published(spark, runs, scratch):
     assert publishing.publish_checked_runs(more, runs, scratch, alert=alerts.append).count() == 6 and len(alerts) == 3
 
 
+def test_silver_files_do_not_multiply_with_the_runs(spark, runs, scratch):
+    rows = [row for run in range(1, 9) for row in landed(run, range(4)) + landed(run, range(4, 8), country="Peru")]
+    publishing.publish_checked_runs(spark.createDataFrame(rows, LANDED_SCHEMA), runs, scratch)
+    folders = {os.path.relpath(at, scratch).split(os.sep, 2)[2] for at, _, files in os.walk(f"{scratch}/versions") if any(f.endswith(".parquet") for f in files)}
+    assert folders == {"country=Chile", "country=Peru"}
+    assert sorted(r.id for r in publishing.read_silver(spark, scratch).collect()) == [f"b{i}" for i in range(8)]
+
+
 def test_nothing_is_published_before_a_run_passes(spark, runs, scratch):
     found = publishing.publish_checked_runs(spark.createDataFrame([truncated(2)], LANDED_SCHEMA), runs, scratch)
     assert found.first().current_run_id is None and publishing.read_silver(spark, scratch).count() == 0
