@@ -19,13 +19,13 @@ from pagelake.operators import clean, responses as resp, summary
 from pagelake.plans.jobs import StageReport, counted_write
 from pagelake.sources import versions
 from pagelake.sources.fetch import IncompleteListing, classified_fetch, fetch_pages
-from pagelake.sources.storage import read_page_texts
 from pagelake.spec import BREWERIES
 
 log = logging.getLogger(__name__)
 
 #: A failed page is asked for this many times more.
 RETRIES = 2
+_BRONZE = "listing string, page int, body string"
 _SILVER = "listing string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BREWERIES.schema.fields)
 _GOLD = "listing string, country string, brewery_type string, count long"
 
@@ -62,28 +62,35 @@ def api_to_gold(spark: SparkSession, listings: Mapping[str, str], lake: str, **o
 
 
 def _carry(spark: SparkSession, pages: DataFrame, complete: DataFrame, paths: Mapping[str, str]) -> list[StageReport]:
-    """Writes bronze, silver and gold of the given pages as one version each, and publishes all three."""
+    """Writes bronze, silver and gold of the given pages as one version each, and publishes all three.
+
+    The listings share the files of a version, so that files do not multiply with listings and pages.
+    """
     version = versions.new_version()
     landed, kept, counted = Observation("landed"), Observation("kept"), Observation("counted")
     rows = F.count(F.lit(1))
     with counted_write(spark):
-        bronze = versions.version_path(paths["bronze"], version)
         observed = pages.observe(landed, rows.alias("pages"), F.sum("records").alias("records"))
-        observed.select("listing", "page", "body").repartition("listing", "page").write.partitionBy("listing", "page").text(bronze)
+        versions.write_version(observed.select("listing", "page", "body"), paths["bronze"], version)
 
-        records = resp.page_records(read_page_texts(spark, bronze, "listing string, page int"), keep=("listing",))
-        silver = clean.curate(records, by=["listing"]).observe(kept, rows.alias("silver"))
-        versions.write_version(silver, paths["silver"], version, ("listing", "country"))
+        bronze = spark.read.schema(_BRONZE).parquet(versions.version_path(paths["bronze"], version))
+        silver = clean.curate(resp.page_records(bronze, keep=("listing",)), by=["listing"]).observe(kept, rows.alias("silver"))
+        versions.write_version(silver, paths["silver"], version, ("country",))
 
         stored = spark.read.schema(_SILVER).parquet(versions.version_path(paths["silver"], version))
         gold = summary.gold(stored, by=["listing"]).observe(counted, rows.alias("gold"))
-        versions.write_version(gold, paths["gold"], version, ("listing",))
+        versions.write_version(gold, paths["gold"], version)
     entries = complete.select(F.col("name").alias("entry"))
     for layer in ("bronze", "silver", "gold"):
         versions.publish(spark, paths[layer], version, entries)
     return [StageReport(stage, {k: int(v or 0) for k, v in seen.get.items()}) for stage, seen in (("ingest", landed), ("curate", kept), ("summarise", counted))]
 
 
+def read_bronze(spark: SparkSession, lake: str) -> DataFrame:
+    """The published pages of every listing, their text as the service sent it."""
+    return versions.read_entries(spark, layers(lake)["bronze"], _BRONZE, "listing")
+
+
 def read_silver(spark: SparkSession, lake: str) -> DataFrame:
     """The published silver of every listing, with the listing's name in front."""
     return versions.read_entries(spark, layers(lake)["silver"], _SILVER, "listing")

@@ -15,8 +15,10 @@ an end from an error; any earlier non-data page is found by the cut-off,
 because every page up to the bound is fetched.
 
 ``url`` may list several listings separated by commas; a ``file://`` URL
-reads a folder of stored responses (``page=<n>/status=<code>/<file>``)
-instead of making HTTP requests, which is how the source is tested.
+reads a folder of stored responses instead of making HTTP requests, which is how
+the source is tested. A response is a file (``page=<n>/status=<code>/<file>``), or
+a line ``{"page": ..., "status": ..., "body": ...}`` of a JSON file that holds ``PAGES_PER_FOLDER``
+pages (``pages=<n // PAGES_PER_FOLDER>/<file>``), for listings with many pages.
 
 This module imports nothing from the rest of the package, so executors can
 load it on its own.
@@ -40,6 +42,11 @@ SCHEMA = "listing string, page int, attempt int, http_status int, body string, e
 # Statuses worth asking again for: throttling and server errors.
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
 
+#: Pages that stored responses keep together in one folder.
+PAGES_PER_FOLDER = 100
+#: Input partitions of a fetch of many listings; beyond it, listings share partitions.
+LISTING_PARTITIONS = 500
+
 
 class Fetched:
     __slots__ = ("status", "body", "error")
@@ -59,6 +66,17 @@ def _http_get(url: str, timeout: float) -> Fetched:
         return Fetched(None, None, f"{type(e).__name__}: {e}")
 
 
+def _stored_together(folder: str) -> dict[int, Fetched]:
+    """The responses of a folder of JSON lines, by page."""
+    found = {}
+    for name in sorted(os.listdir(folder)) if os.path.isdir(folder) else []:
+        if not name.startswith((".", "_")):
+            with open(os.path.join(folder, name), encoding="utf-8", newline="\n") as lines:
+                for answer in map(json.loads, lines):
+                    found[answer["page"]] = Fetched(answer["status"], answer["body"], None)
+    return found
+
+
 def _file_get(folder: str, page: int) -> Fetched:
     """A stored response: ``<folder>/page=<n>/status=<code>/<one file>``; an absent page is a 404."""
     page_dir = os.path.join(folder, f"page={page}")
@@ -87,10 +105,17 @@ class Client:
         self.timeout = float(options.get("timeoutSeconds", "10"))
         self.retries = int(options.get("retries", "2"))
         self.backoff = float(options.get("backoffSeconds", "0.5"))
+        self.together: tuple[int | None, dict[int, Fetched]] = (None, {})
+
+    def _stored(self, folder: str, page: int) -> Fetched:
+        part = page // PAGES_PER_FOLDER
+        if self.together[0] != part:
+            self.together = (part, _stored_together(os.path.join(folder, f"pages={part}")))
+        return self.together[1].get(page) or _file_get(folder, page)
 
     def _once(self, page: int) -> Fetched:
         if self.url.startswith("file://"):
-            return _file_get(urllib.parse.urlparse(self.url).path, page)
+            return self._stored(urllib.parse.urlparse(self.url).path, page)
         sep = "&" if "?" in self.url else "?"
         query = urllib.parse.urlencode({self.page_param: page, self.size_param: self.per_page})
         return _http_get(f"{self.url}{sep}{query}", self.timeout)
@@ -145,12 +170,19 @@ def find_end(client: Client, max_pages: int) -> int:
 
 
 class PageRange(InputPartition):
-    """Pages ``first`` to ``last`` of a listing; without ``last``, up to its first page that is not data."""
+    """Pages ``first`` to ``last`` of a listing."""
 
-    def __init__(self, listing: str, first: int, last: int | None):
+    def __init__(self, listing: str, first: int, last: int):
         self.listing, self.first, self.last = listing, first, last
 
 
+class Listings(InputPartition):
+    """Several listings, each read up to its first page that is not data."""
+
+    def __init__(self, urls: list[str]):
+        self.urls = urls
+
+
 class PagedApiReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.options = dict(options)
@@ -159,25 +191,27 @@ class PagedApiReader(DataSourceReader):
         self.max_pages = int(self.options.get("maxPages", "100000"))
         self.pages_per_partition = int(self.options.get("pagesPerPartition", "8"))
 
-    def partitions(self) -> list[PageRange]:
+    def partitions(self) -> list[InputPartition]:
         parts = []
         if self.pages is None and len(self.urls) > 1:
             # each listing is walked on an executor until it ends; the driver asks for nothing
-            return [PageRange(url, 1, None) for url in self.urls]
+            shares = min(len(self.urls), LISTING_PARTITIONS)
+            return [Listings(self.urls[n::shares]) for n in range(shares)]
         for url in self.urls:
             last = self.pages if self.pages is not None else find_end(Client(url, self.options), self.max_pages)
             for first in range(1, last + 1, self.pages_per_partition):
                 parts.append(PageRange(url, first, min(last, first + self.pages_per_partition - 1)))
         return parts
 
-    def read(self, partition: PageRange) -> Iterator[tuple]:
-        client = Client(partition.listing, self.options)
-        pages = count(partition.first) if partition.last is None else range(partition.first, partition.last + 1)
-        for page in pages:
-            attempt, got = client.get(page)
-            yield (partition.listing, page, attempt, got.status, got.body, got.error)
-            if partition.last is None and not is_data(got):
-                break
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        whole = isinstance(partition, Listings)
+        for url in partition.urls if whole else [partition.listing]:
+            client = Client(url, self.options)
+            for page in count(1) if whole else range(partition.first, partition.last + 1):
+                attempt, got = client.get(page)
+                yield (url, page, attempt, got.status, got.body, got.error)
+                if whole and not is_data(got):
+                    break
 
 
 class PagedApiDataSource(DataSource):

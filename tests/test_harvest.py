@@ -32,6 +32,17 @@ def test_complete_listings_reach_gold_and_broken_ones_touch_nothing(spark, tmp_p
     assert harvest.read_silver(spark, lake).where("listing = 'a'").count() == 4
 
 
+def test_files_do_not_multiply_with_listings_and_pages(spark, tmp_path):
+    lake = tmp_path / "lake"
+    urls = {f"l{n}": serve(str(tmp_path / f"l{n}"), {**{p: (200, records(2, f"{n}-{p}-")) for p in range(1, 9)}, 9: (200, "[]")}) for n in range(6)}
+    harvest.api_to_gold(spark, urls, str(lake), retries="0")
+    pages = harvest.read_bronze(spark, str(lake)).collect()
+    assert sorted((r.listing, r.page, r.body) for r in pages) == [(f"l{n}", p, records(2, f"{n}-{p}-")) for n in range(6) for p in range(1, 9)]
+    assert len([*(lake / "bronze" / "versions").rglob("*.parquet")]) < len(pages) / 2
+    assert {at.parent.name for at in (lake / "silver" / "versions").rglob("*.parquet")} == {"country=Chile"}
+    assert sorted(map(tuple, harvest.read_gold(spark, str(lake)).collect())) == [(f"l{n}", "Chile", "micro", 16) for n in range(6)]
+
+
 def test_nothing_is_written_when_every_listing_breaks_off(spark, tmp_path):
     url = serve(str(tmp_path / "down"), {1: (500, "{}"), 2: (500, "{}")})
     with pytest.raises(IncompleteListing):

@@ -53,6 +53,21 @@ def test_many_listings_at_once(spark, scratch):
     assert got == [("one", 1, 2), ("two", 1, 4), ("two", 2, 1)]
 
 
+def test_stored_pages_share_files_and_listings_share_partitions(spark, scratch, monkeypatch):
+    pages = {**{p: records(1, f"{p}\u2028 ") for p in range(1, 203)}, 203: "[]"}
+    for part in range(3):
+        os.makedirs(os.path.join(scratch, f"pages={part}"))
+        with open(os.path.join(scratch, f"pages={part}", "part.json"), "w", encoding="utf-8") as fh:
+            fh.writelines(json.dumps({"page": p, "status": 200, "body": b}, ensure_ascii=False) + "\n" for p, b in pages.items() if p // 100 == part)
+    monkeypatch.setattr(rest, "LISTING_PARTITIONS", 2)
+    urls = [f"file://{scratch}", f"file://{scratch}/", f"file://{scratch}//"]
+    reader = rest.PagedApiReader({"url": ",".join(urls)})
+    found = [row for part in reader.partitions() for row in reader.read(part)]
+    assert len(reader.partitions()) == 2 and {row[0] for row in found} == set(urls)
+    assert [(row[1], row[4]) for row in found if row[0] == urls[0]] == [*pages.items()]
+    assert rest.Client(urls[0], {}).get(204)[1].status == 404
+
+
 def test_retries_transient_failures(monkeypatch):
     answers = iter([rest.Fetched(503, "busy", None), rest.Fetched(None, None, "timeout"), rest.Fetched(200, "[]", None)])
     client = rest.Client("http://api.invalid/breweries", {"retries": "2", "backoffSeconds": "0"})
