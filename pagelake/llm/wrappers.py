@@ -33,8 +33,6 @@ BROADCAST_WRAPPERS = 10_000
 LEAST_PAGES = 3
 #: Parts of a group that repeats, at most; longer groups are read as they stand.
 LONGEST_GROUP = 8
-#: A wrapper forgets its rarest parts, and a part its rarest texts, beyond these. Forgotten text counts as the pages' own and is kept.
-PARTS, TEXTS = 4096, 8
 #: Groups that a host's partial wrappers are merged in first.
 SPREAD = 32
 MAIN = -1
@@ -73,7 +71,7 @@ def page_parts(page: list[Block]) -> list[Part]:
 
 @dataclass
 class Wrapper:
-    """Parts in order, each as [place, {text: pages that have it there}, pages that have the part]."""
+    """Parts in order, each as [place, {text: pages that have it there}]."""
 
     pages: int = 0
     parts: list[list] = field(default_factory=list)
@@ -89,24 +87,24 @@ class Wrapper:
                 merged += self.parts[i:a] + other.parts[j:b]
                 merged += [_joined(x, y) for x, y in zip(self.parts[a : a + size], other.parts[b : b + size])]
                 i, j = a + size, b + size
-        if len(merged) > PARTS:
-            common = sorted(range(len(merged)), key=lambda n: (-merged[n][2], n))[:PARTS]
-            merged = [merged[n] for n in sorted(common)]
         return Wrapper(self.pages + other.pages, merged)
 
     def fixed(self) -> list[dict[str, int]]:
         """The template's own text: place and text of every part that most pages share."""
-        least = max(LEAST_PAGES, self.pages // 2 + 1)
-        return [{"place": place, "text": text} for place, texts, _ in self.parts if place != MAIN for text, n in texts.items() if n >= least]
+        least = least_pages(self.pages)
+        return [{"place": place, "text": text} for place, texts in self.parts if place != MAIN for text, n in texts.items() if n >= least]
+
+
+def least_pages(pages: int) -> int:
+    """Pages that must have a text, out of a host's ``pages`` different ones, for it to be the template's."""
+    return max(LEAST_PAGES, pages // 2 + 1)
 
 
 def _joined(a: list, b: list) -> list:
     texts = dict(a[1])
     for text, n in b[1].items():
         texts[text] = texts.get(text, 0) + n
-    if len(texts) > TEXTS:
-        texts = dict(sorted(texts.items(), key=lambda entry: (-entry[1], entry[0]))[:TEXTS])
-    return [a[0], texts, a[2] + b[2]]
+    return [a[0], texts]
 
 
 def aligned(wrappers: Iterable[Wrapper]) -> Wrapper:
@@ -117,12 +115,27 @@ def aligned(wrappers: Iterable[Wrapper]) -> Wrapper:
 
 
 def _packed(wrapper: Wrapper) -> str:
-    return json.dumps([wrapper.pages, [[place, list(texts.items()), n] for place, texts, n in wrapper.parts]])
+    return json.dumps([wrapper.pages, [[place, list(texts.items())] for place, texts in wrapper.parts]])
 
 
 def _unpacked(text: str) -> Wrapper:
     pages, parts = json.loads(text)
-    return Wrapper(pages, [[place, dict(texts), n] for place, texts, n in parts])
+    return Wrapper(pages, [[place, dict(texts)] for place, texts in parts])
+
+
+def shared_parts(seen: DataFrame) -> DataFrame:
+    """The pages (host, parts) reduced to parts whose text enough pages of the host have, and how many ``pages`` are left alike.
+
+    Only such text can be the template's, wherever it is aligned. So a wrapper grows with
+    the length of pages and not with their number, and nothing has to be forgotten.
+    """
+    sizes = seen.groupBy("host").agg(F.count(F.lit(1)).alias("size"))
+    texts = seen.select("host", F.explode(F.array_distinct("parts")).alias("part")).where(F.col("part.place") != MAIN)
+    least = F.greatest(F.lit(LEAST_PAGES), F.floor(F.col("size") / 2) + 1)
+    common = texts.groupBy("host", "part").agg(F.count(F.lit(1)).alias("n")).join(sizes, "host").where(F.col("n") >= least)
+    common = common.groupBy("host").agg(F.collect_set("part").alias("common"))
+    kept = F.filter("parts", lambda part: F.array_contains("common", part))
+    return seen.join(common, "host").groupBy("host", kept.alias("parts")).agg(F.count(F.lit(1)).alias("pages"))
 
 
 def site_wrappers(pages: DataFrame) -> DataFrame:
@@ -131,10 +144,16 @@ def site_wrappers(pages: DataFrame) -> DataFrame:
     Copies of a page count once. Every task aligns its own pages first, so that a host with very many pages is spread over all tasks.
     """
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("array<struct<place: bigint, text: bigint>>")
     def sequence(html: pa.Array) -> pa.Array:
         read = (page_parts(blocks(page)) for page in html.to_pylist())
-        return pa.array([_packed(Wrapper(1, [[p.place, {p.text: 1}, 1] for p in parts])) for parts in read], pa.string())
+        kind = pa.list_(pa.struct([("place", pa.int64()), ("text", pa.int64())]))
+        return pa.array([[{"place": p.place, "text": p.text} for p in parts] for parts in read], kind)
+
+    @F.arrow_udf("string")
+    def packed(parts: pa.Array, alike: pa.Array) -> pa.Array:
+        rows = zip(parts.to_pylist(), alike.to_pylist())
+        return pa.array([_packed(Wrapper(n, [[p["place"], {p["text"]: n}] for p in page])) for page, n in rows], pa.string())
 
     def align_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["host"].to_pylist(), batch["wrapper"].to_pylist()))
@@ -152,8 +171,9 @@ def site_wrappers(pages: DataFrame) -> DataFrame:
         return pa.array([_unpacked(text).fixed() for text in wrappers.to_pylist()], kind)
 
     form = "host string, wrapper string"
-    seen = pages.select("host", sequence("html").alias("wrapper")).distinct().sortWithinPartitions("host", "wrapper")
-    partial = seen.mapInArrow(align_own, form)
+    seen = pages.select("host", sequence("html").alias("parts")).distinct().checkpoint()
+    alike = shared_parts(seen).select("host", packed("parts", "pages").alias("wrapper")).sortWithinPartitions("host", "wrapper")
+    partial = alike.mapInArrow(align_own, form)
     partial = partial.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(SPREAD)).alias("part")).applyInPandas(align_all, form)
     whole = partial.groupBy("host").applyInPandas(align_all, form)
     return whole.select("host", fixed("wrapper").alias("fixed")).where(F.size("fixed") > 0)

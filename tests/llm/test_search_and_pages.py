@@ -85,6 +85,15 @@ def test_template_text_is_found_around_optional_and_repeated_parts(spark):
     assert found == {i: ("Closed on Monday\n" if i % 3 == 0 else "") + text for i, text in want.items()}
 
 
+def test_no_text_is_forgotten_while_pages_are_aligned(spark):
+    pages = [wrappers.Wrapper(1, [[7, {text: 1}]]) for text in [*range(100), *[1000] * 101]]
+    assert wrappers.aligned(pages).fixed() == [{"place": 7, "text": 1000}]
+    rows = [("h", [(7, n), (8, 1 if n % 5 < 3 else n), (9, 2)]) for n in range(100, 120)]
+    seen = spark.createDataFrame(rows, "host string, parts array<struct<place: bigint, text: bigint>>")
+    kept = {tuple(map(tuple, r.parts)): r.pages for r in wrappers.shared_parts(seen).collect()}
+    assert kept == {((8, 1), (9, 2)): 12, ((9, 2),): 8}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     assert set(texts(spark, {i: "<h1>Title</h1><p>text</p>" for i in range(20)}).values()) == {"Title\ntext"}
 
