@@ -78,7 +78,7 @@ def accept_pages_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = batch.select("run_id", "page", *[F.col(f"_r.{f}").alias(f) for f in _LATEST_FIELDS])
-        changed.write.mode("append").partitionBy("run_id").parquet(log_path)
+        changed.repartition("run_id").write.mode("append").partitionBy("run_id").parquet(log_path)
         touched = changed.select("run_id").distinct()
         logged = read_table(spark, log_path, LATEST_SCHEMA).join(touched, "run_id", "left_semi")
         current = logged.groupBy("run_id", "page").agg(F.max(F.struct(*_LATEST_FIELDS)).alias("_r")).select(
