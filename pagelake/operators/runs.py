@@ -253,24 +253,33 @@ def _snapshot_diff(cur: DataFrame, prev: DataFrame, keys: Sequence[str], values:
 
 
 def change_feed(landed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run after the first: ids its silver inserts, updates or deletes against the previous run's silver."""
-    order = ordered_runs(landed, runs).select("run_id", "prev_run_id")
-    silver = curate(landed, by=["run_id"]).where(F.col("id").isNotNull())
-    cur = silver.join(order.where(F.col("prev_run_id").isNotNull()).select("run_id"), "run_id")
-    nxt = order.where(F.col("prev_run_id").isNotNull()).select(F.col("prev_run_id").alias("_from"), "run_id")
-    prev = silver.withColumnRenamed("run_id", "_from").join(nxt, "_from").drop("_from")
+    """Per run after the first: ids its silver inserts, updates or deletes against the previous run's silver.
+
+    All rows of an id meet once. There each of its runs is compared with the id's run before it: an
+    id missing from the runs between was deleted in the first of them and inserted again later.
+    """
+    order = ordered_runs(landed, runs).select("run_id", "scheduled_at", "prev_run_id")
+    after = order.select(F.col("prev_run_id").alias("run_id"), F.col("run_id").alias("_next_run")).where("run_id IS NOT NULL")
+    placed = F.broadcast(order.join(after, "run_id", "left"))
+    by_id = landed.where(F.col("id").isNotNull()).repartition("id")
+    silver = curate(by_id, by=["run_id"])
+    walk = Window.partitionBy("id").orderBy(*RUN_ORDER)
     record = F.struct(*[F.col(c) for c in _VALUE_COLUMNS])
-    diff = _snapshot_diff(
-        cur.withColumn("rec", record), prev.withColumn("rec", record), ["run_id", "id"], ["rec"]
+    seen = silver.join(placed, "run_id").select(
+        "id", *RUN_ORDER, "prev_run_id", "_next_run", record.alias("rec")
+    ).withColumns({
+        "_before": F.lag("run_id").over(walk), "_rec_before": F.lag("rec").over(walk), "_after": F.lead("run_id").over(walk)
+    })
+    kept = F.col("_before").eqNullSafe(F.col("prev_run_id"))
+    here = F.when(F.col("prev_run_id").isNotNull() & ~kept, F.lit("insert")).when(
+        F.col("prev_run_id").isNotNull() & ~F.col("rec").eqNullSafe(F.col("_rec_before")), F.lit("update")
     )
-    change = (
-        F.when(~F.col("_in_prev"), F.lit("insert"))
-        .when(~F.col("_in_cur"), F.lit("delete"))
-        .when(~F.col("c_rec").eqNullSafe(F.col("p_rec")), F.lit("update"))
+    gone = F.when(F.col("_next_run").isNotNull() & ~F.col("_next_run").eqNullSafe(F.col("_after")), F.lit("delete"))
+    changes = F.array(
+        F.struct(F.col("run_id"), here.alias("change")), F.struct(F.col("_next_run").alias("run_id"), gone.alias("change"))
     )
-    shown = F.when(F.col("_in_cur"), F.col("c_rec")).otherwise(F.col("p_rec"))
-    return diff.withColumn("change", change).where(F.col("change").isNotNull()).select(
-        "run_id", "change", "id", *[shown[c].alias(c) for c in _VALUE_COLUMNS]
+    return seen.select("id", "rec", F.inline(changes)).where(F.col("change").isNotNull()).select(
+        "run_id", "change", "id", *[F.col("rec")[c].alias(c) for c in _VALUE_COLUMNS]
     )
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
-from pagelake.operators import clean, summary
+from pagelake.operators import clean, runs as run_ops, summary
 from pagelake.plans import jobs
 from pagelake.sources.storage import read_table
-from pagelake.sources.tables import landed_records
+from pagelake.sources.tables import harvest_runs, landed_records
 from pagelake.spec import BREWERIES
 
 
@@ -37,3 +38,9 @@ def test_required_filter_reaches_the_scan(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     text = plan(clean.require(landed_records(spark, tables), BREWERIES.required))
     assert "PushedFilters: [IsNotNull(country), IsNotNull(brewery_type)]" in text
+
+
+def test_change_feed_moves_each_record_once(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    text = plan(run_ops.change_feed(landed_records(spark, tables), harvest_runs(spark, tables)))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*\bid#", text)) == 1
