@@ -7,6 +7,7 @@ runs present both in the landed archive and in the scheduler record count.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -287,9 +288,16 @@ def latest_valid_rows(timed: DataFrame) -> DataFrame:
     """Per id, the complete row of the latest run (smallest page, then smallest record), as landed.
 
     ``timed`` holds the record, run_id, page and scheduled_at, and so does the result, which can be merged again.
+    A record that many runs landed unchanged is first reduced to its latest run. That takes a hash table of
+    distinct records, where choosing among whole records sorts every row.
     """
     valid = timed.where(F.col("id").isNotNull() & F.col("country").isNotNull() & F.col("brewery_type").isNotNull())
-    keyed = valid.withColumns({"_later": -F.unix_micros("scheduled_at"), "_higher": -F.col("run_id")})
+    # one number that orders like (scheduled_at, run_id)
+    place = F.unix_micros("scheduled_at").cast("decimal(18,0)") * F.lit(Decimal(10**20)) + F.col("run_id")
+    distinct = valid.groupBy(*RECORD_COLUMNS, "page").agg(
+        F.max("scheduled_at").alias("scheduled_at"), F.max_by("run_id", place).alias("run_id")
+    )
+    keyed = distinct.withColumns({"_later": -F.unix_micros("scheduled_at"), "_higher": -F.col("run_id")})
     order = ["_later", "_higher", "page", *_VALUE_COLUMNS]
     return smallest_per_key(keyed, ["id"], order, ["run_id", "scheduled_at"]).drop("_later", "_higher")
 

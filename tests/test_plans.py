@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from pagelake.operators import clean, runs as run_ops, summary
 from pagelake.plans import jobs
 from pagelake.sources.storage import read_table
@@ -44,3 +46,14 @@ def test_change_feed_moves_each_record_once(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     text = plan(run_ops.change_feed(landed_records(spark, tables), harvest_runs(spark, tables)))
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*\bid#", text)) == 1
+
+
+def first_aggregate(df) -> str:
+    """The operator that sees the rows as they are read: SortAggregate sorts them whole, HashAggregate does not."""
+    return re.findall(r"(\w+Aggregate)\(", plan(df))[-1]
+
+
+def test_latest_records_are_chosen_without_sorting_every_row(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    latest = run_ops.latest_valid_rows(landed_records(spark, tables).withColumn("scheduled_at", F.col("landed_at")))
+    assert first_aggregate(latest) == "HashAggregate"
