@@ -1,11 +1,12 @@
 """Streams over landed bronze files: silver, gold, latest-version upserts, hourly counts.
 
-Silver is kept by a streaming aggregation: per id, the ``min`` of the
-survivor key (the same NULLs-last struct the batch job uses). ``min`` is
-associative, so the state store holds one candidate per id and a late file
+Silver is kept by a streaming aggregation over the distinct complete records: a
+record that lands again unchanged adds nothing to the state, and a late file
 can still replace an id's row when its copy is smaller; nothing is dropped.
-Each micro-batch receives the full aggregate (complete mode, bounded by the
-number of distinct ids, not by the archive) and rewrites silver and gold.
+Arriving rows go through a hash table, never through a sort of whole rows.
+Each micro-batch receives all distinct records (complete mode, bounded by how
+often breweries change, not by the archive), picks each id's survivor by the
+rule of the batch job, and rewrites silver and gold.
 """
 
 from __future__ import annotations
@@ -15,13 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from pagelake.functions.ordering import nulls_last_key
 from pagelake.functions.text import silver_text
 from pagelake.operators import summary
-from pagelake.operators.clean import all_present, trim_columns
+from pagelake.operators.clean import curate, require
 from pagelake.plans.merging import merge_latest
 from pagelake.sources.storage import read_table, write_table
-from pagelake.spec import BREWERIES, LANDED_SCHEMA
+from pagelake.spec import BREWERIES, LANDED_SCHEMA, TableSpec
 
 
 def read_landed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -60,14 +60,9 @@ def start_stream(
         spark.conf.set("spark.sql.shuffle.partitions", saved)
 
 
-def _smallest_per_id(rows: DataFrame, order: list[str], carry: list[str] = ()) -> DataFrame:
-    """Streaming ``min`` of the survivor key per id (state: one struct per id)."""
-    best = F.min(F.struct(*nulls_last_key(order), *[F.col(c) for c in carry])).alias("_w")
-    return rows.groupBy("id").agg(best)
-
-
-def _unpack(batch: DataFrame, columns: list[str]) -> DataFrame:
-    return batch.select("id", *[F.col(f"_w.{c}").alias(c) for c in columns])
+def distinct_records(landed: DataFrame, spec: TableSpec = BREWERIES) -> DataFrame:
+    """Every complete record once, with how many rows hold it; the counts are what a stream keeps as its state."""
+    return require(landed, spec.required).groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def curate_stream(
@@ -85,18 +80,14 @@ def curate_stream(
     country or type moves between groups and is never counted twice.
     """
     spec = BREWERIES
-    kept = landed.where(all_present(spec.required))
-    candidates = _smallest_per_id(kept, list(spec.order_columns))
-
     def publish(batch: DataFrame, batch_id: int) -> None:
-        silver = trim_columns(_unpack(batch, list(spec.order_columns)), spec.trimmed).select(*spec.columns)
-        silver = silver.persist()
+        silver = curate(batch, spec).persist()
         write_table(silver.hint("rebalance", *spec.partition_by), silver_path, spec.partition_by)
         if gold_path is not None:
             write_table(summary.gold(silver).coalesce(1), gold_path)
         silver.unpersist()
 
-    return start_stream(candidates, publish, checkpoint, "complete", available_now, state_partitions)
+    return start_stream(distinct_records(landed, spec), publish, checkpoint, "complete", available_now, state_partitions)
 
 
 def upsert_latest_stream(

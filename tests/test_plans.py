@@ -12,6 +12,7 @@ from pagelake.plans import jobs
 from pagelake.sources.storage import read_table
 from pagelake.sources.tables import harvest_runs, landed_records
 from pagelake.spec import BREWERIES
+from pagelake.streaming import bronze
 
 
 def plan(df) -> str:
@@ -57,3 +58,8 @@ def test_latest_records_are_chosen_without_sorting_every_row(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     latest = run_ops.latest_valid_rows(landed_records(spark, tables).withColumn("scheduled_at", F.col("landed_at")))
     assert first_aggregate(latest) == "HashAggregate"
+
+
+def test_streamed_records_are_not_sorted_whole(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    assert first_aggregate(bronze.distinct_records(landed_records(spark, tables))) == "HashAggregate"
