@@ -197,9 +197,23 @@ def _record_struct() -> Column:
 
 
 def run_versions(landed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per (id, run): the record as landed (smallest copy if the run holds several) and the run's time."""
-    rows = landed.where(F.col("id").isNotNull()).join(runs.select(*RUN_ORDER), "run_id")
-    return smallest_per_key(rows, ["id", *RUN_ORDER], _VALUE_COLUMNS)
+    """Per (id, run): the record as landed (smallest copy if the run holds several) and the run's time.
+
+    A record moves once for up to 63 runs in a row that landed it, with one bit for each of them. The runs
+    are told apart again where all rows of the id are, so what follows per id moves nothing.
+    """
+    spark = landed.sparkSession
+    numbered = F.broadcast(number_in_order(runs.select(*RUN_ORDER), RUN_ORDER, "_seq"))
+    rows = landed.where(F.col("id").isNotNull()).join(numbered, "run_id")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("_seq") % 63).cast("int"))
+    packed = rows.groupBy(*RECORD_COLUMNS, F.floor(F.col("_seq") / 63).alias("_block")).agg(F.bit_or(bit).alias("_bits"))
+    # a fixed number of tasks: the packed rows are few, the unpacked ones are not
+    dealt = packed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id")
+    held = F.filter(F.sequence(F.lit(0), F.lit(62)), lambda i: F.getbit("_bits", i) == 1)
+    unpacked = dealt.select(*RECORD_COLUMNS, "_block", F.explode(held).alias("_bit")).select(
+        *RECORD_COLUMNS, (F.col("_block") * 63 + F.col("_bit")).alias("_seq")
+    )
+    return smallest_per_key(unpacked.join(numbered, "_seq"), ["id", *RUN_ORDER], _VALUE_COLUMNS)
 
 
 def single_runs(versions: DataFrame) -> DataFrame:

@@ -132,7 +132,8 @@ def update_history(landed: DataFrame, runs: DataFrame, root: str, buckets: int =
     """Merges the archive's new files into the stored version history; returns how many there were.
 
     Runs later than all that an id has extend its last stretch or close it. An id that a new file
-    has for an earlier run (or for its last one again) gets its history from the whole archive anew.
+    has for an earlier run (or for one of the same time as its last) gets its history from the whole archive anew.
+    New runs are joined to stretches before anything is stored, so an unchanged record is stored once.
     """
     spark = landed.sparkSession
     files = _new_files(landed, runs, root)
@@ -140,14 +141,15 @@ def update_history(landed: DataFrame, runs: DataFrame, root: str, buckets: int =
     if not count:
         return 0
     bucket = _bucket(spark, root, buckets)
-    new = run_versions(_rows_of(landed, files, root), runs).withColumn("bucket", bucket).checkpoint()
+    stretches = join_stretches(single_runs(run_versions(_rows_of(landed, files, root), runs)))
+    new = stretches.drop("valid_to").withColumn("bucket", bucket).checkpoint()
     touched = new.select("bucket").distinct().checkpoint()
     if not touched.isEmpty():
         stored = versions.read_entries(spark, root, _HISTORY, "bucket").join(F.broadcast(touched), "bucket", "left_semi")
-        last = stored.where("valid_to IS NULL").select("id", F.struct("last_at", "last_run").alias("last"))
-        first = new.groupBy("id").agg(F.min(F.struct(*RUN_ORDER)).alias("first"))
+        last = stored.where("valid_to IS NULL").select("id", F.col("last_at").alias("last"))
+        first = new.groupBy("id").agg(F.min("valid_from").alias("first"))
         late = first.join(last, "id").where("first <= last").select("id").checkpoint()
-        pieces = stored.drop("valid_to", "bucket").unionByName(single_runs(new)).join(late, "id", "left_anti")
+        pieces = stored.drop("valid_to", "bucket").unionByName(new.drop("bucket")).join(late, "id", "left_anti")
         if not late.isEmpty():
             pieces = pieces.unionByName(single_runs(run_versions(landed.join(late, "id", "left_semi"), runs)))
         _replace_buckets(join_stretches(pieces).withColumn("bucket", bucket), touched, root)

@@ -63,3 +63,10 @@ def test_latest_records_are_chosen_without_sorting_every_row(spark, data_root):
 def test_streamed_records_are_not_sorted_whole(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     assert first_aggregate(bronze.distinct_records(landed_records(spark, tables))) == "HashAggregate"
+
+
+def test_history_moves_unchanged_records_once(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    history = run_ops.version_history(run_ops.run_versions(landed_records(spark, tables), harvest_runs(spark, tables)))
+    assert first_aggregate(history) == "HashAggregate"
+    assert len(re.findall(r"Exchange hashpartitioning\(id#\d+, \d+\)", plan(history))) == 1
