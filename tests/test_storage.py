@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from pagelake.sources.storage import FORMATS, read_table, write_table
+from pagelake.sources.storage import FORMATS, land_pages, read_page_texts, read_table, write_table
 from pagelake.spec import BREWERIES, RECORD_COLUMNS
 
 # Values chosen to trip up text formats; all made up for the test.
@@ -65,3 +65,17 @@ def test_partition_scan_reads_one_directory(spark, scratch):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(country" in plan and "Chile" in plan
     assert [r.id for r in scan.collect()] == ["t1"]
+
+
+def test_a_new_page_folder_is_written_straight_from_the_tasks(spark, scratch):
+    path = os.path.join(scratch, "bronze")
+    bodies = {(1, 1): '[{"name": "Zürich\\n"}]', (1, 2): "[1]\n", (2, 1): "[2]"}  # made up for the test
+    rows = spark.createDataFrame([(*key, body) for key, body in bodies.items()], "run_id long, page int, body string")
+    land_pages(rows, path, ("run_id", "page"))
+    files = [name for _, _, names in os.walk(path) for name in names]
+    # Hadoop's writer would leave a checksum beside each file, and start processes for both
+    assert len(files) == 3 and all(name.endswith(".txt") for name in files)
+    assert {(r.run_id, r.page): r.body for r in read_page_texts(spark, path).collect()} == bodies
+    assert os.listdir(scratch) == ["bronze"]
+    land_pages(rows.where("run_id = 2"), path, ("run_id", "page"))
+    assert [(r.run_id, r.page, r.body) for r in read_page_texts(spark, path).collect()] == [(2, 1, "[2]")]
