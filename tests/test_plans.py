@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from pagelake.operators import clean, runs as run_ops, summary
+from pagelake.operators import clean, responses as resp, runs as run_ops, summary
 from pagelake.plans import jobs
 from pagelake.sources.storage import read_table
 from pagelake.sources.tables import harvest_runs, landed_records
@@ -70,3 +70,10 @@ def test_history_moves_unchanged_records_once(spark, data_root):
     history = run_ops.version_history(run_ops.run_versions(landed_records(spark, tables), harvest_runs(spark, tables)))
     assert first_aggregate(history) == "HashAggregate"
     assert len(re.findall(r"Exchange hashpartitioning\(id#\d+, \d+\)", plan(history))) == 1
+
+
+def test_a_body_is_parsed_for_its_length_only_once(spark):
+    log = spark.createDataFrame([(1, 1, 1, 1, 200, "[1]")], "response_id long, run_id long, page int, attempt int, http_status int, body string")
+    plan = resp.latest_attempts(log.repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    # the length takes two calls, and telling an end marker from an error takes one
+    assert plan.count("json_array_length(") <= 3
