@@ -55,6 +55,23 @@ def close(percent: int) -> Column:
     return near & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
 
 
+def pairs_apart(around: DataFrame, found: DataFrame, a: DataFrame, b: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) with a common centre, in different components of ``found``, that ``close`` leaves open.
+
+    ``around`` has centre and doc_id for every signature. Similar documents share many signatures,
+    most with the same centre, so a pair meets once for each centre instead of for each signature.
+    """
+    placed = around.distinct().join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "centre", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    ).checkpoint()
+    spread = placed.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    open_rows = placed.join(spread.select("centre"), "centre")
+    one = open_rows.toDF("centre", "a", "component_a").join(a, "a")
+    other = open_rows.toDF("with", "b", "component_b").join(b, "b")
+    apart = (F.col("centre") == F.col("with")) & (F.col("component_a") < F.col("component_b"))
+    return one.join(other, apart & close(percent)).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+
 def linked(members: DataFrame, equal: DataFrame, sets: DataFrame, percent: int, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """node and component of every document with a link.
 
@@ -63,9 +80,9 @@ def linked(members: DataFrame, equal: DataFrame, sets: DataFrame, percent: int,
     ``verified`` returns which of the given pairs (a, b) are links. Every link
     must join two documents with a common signature. Each signature's documents
     are compared with one of them first: the one that meets most others over all its
-    signatures, which in a group of edited copies is the original. Pairs that this
-    leaves in different components are compared after that; the join that finds them
-    keeps only those that ``close`` leaves open.
+    signatures, which in a group of edited copies is the original. Pairs around the same
+    centre that this leaves in different components are compared after that; the join
+    that finds them keeps only those that ``close`` leaves open.
     """
     a, b = (sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
     met = members.groupBy("signature").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") > 1)
@@ -79,13 +96,5 @@ def linked(members: DataFrame, equal: DataFrame, sets: DataFrame, percent: int,
     known = equal.unionByName(verified(stars.select("a", "b"))).checkpoint()
     found = components(known).checkpoint()
 
-    placed = with_centre.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "signature", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    ).checkpoint()
-    spread = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_rows = placed.join(spread.select("signature"), "signature")
-    one = open_rows.toDF("signature", "a", "component_a").join(a, "a")
-    other = open_rows.toDF("with", "b", "component_b").join(b, "b")
-    apart = (F.col("signature") == F.col("with")) & (F.col("component_a") < F.col("component_b"))
-    across = one.join(other, apart & close(percent)).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    return components(known.unionByName(verified(across)))
+    across = pairs_apart(with_centre.select("centre", "doc_id"), found, a, b, percent)
+    return components(known.unionByName(verified(across.distinct())))

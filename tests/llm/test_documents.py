@@ -14,7 +14,7 @@ import re
 import numpy as np
 import pytest
 
-from pagelake.llm import fingerprints, jaccard, language, mixing, pieces, pseudolikelihood, repeats, setsketch, toxicity
+from pagelake.llm import fingerprints, jaccard, language, links, mixing, pieces, pseudolikelihood, repeats, setsketch, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, component string, _runs string, size string"
 WORDS = "the of and river stone cloud bird light over under green small tall window paper engine".split()
@@ -75,6 +75,13 @@ def test_near_duplicates_match_all_pairs(documents, rows, nothing, operator, per
         assert kept.columns == documents.columns and kept.count() == len(set(group.values()))
 
 
+def test_a_pair_that_shares_many_signatures_is_listed_once_per_centre(spark):
+    around = spark.createDataFrame([(1, doc) for _ in range(50) for doc in (2, 3)], "centre long, doc_id long")
+    a, b = (spark.createDataFrame([(i, 9, [0] * 8) for i in (1, 2, 3)], f"{x} long, n_{x} long, parity_{x} array<long>") for x in "ab")
+    unlinked = spark.createDataFrame([], "node long, component long")
+    assert links.pairs_apart(around, unlinked, a, b, 80).collect() == [(3, 2)]
+
+
 def test_unrelated_sets_share_no_signature():
     rng = np.random.default_rng(2)
     for size in (1, 4, 30, 100, 700):
