@@ -181,15 +181,27 @@ def common_runs(found: DataFrame) -> DataFrame:
     return repeated.select("doc_id", "text_key", "starts", "start", (F.col("start") + LENGTH).alias("stop"))
 
 
-def maximal_runs(runs: list[dict]) -> list[dict]:
-    """The disjoint byte ranges (start, stop) that the runs cover together, in order."""
-    out: list[dict] = []
-    for start, stop in sorted((phrase + r["start"], phrase + r["stop"]) for r in runs for phrase in r["starts"]):
-        if out and start <= out[-1]["stop"]:
-            out[-1]["stop"] = max(out[-1]["stop"], stop)
-        else:
-            out.append({"start": start, "stop": stop})
-    return out
+def maximal_runs(found: pa.Array) -> pa.Array:
+    """The disjoint byte ranges (start, stop) that each row's runs (starts, start, stop) cover together, in order.
+
+    Works on whole columns; as Python objects, the runs of a batch would take many times their size.
+    """
+    runs = found.flatten()
+    starts, start, stop = runs.flatten()
+    run = np.repeat(np.arange(len(runs)), starts.value_lengths().to_numpy(zero_copy_only=False))
+    row = np.repeat(np.arange(len(found)), found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))[run]
+    phrase = starts.flatten().to_numpy(zero_copy_only=False)
+    begin, end = phrase + start.to_numpy(zero_copy_only=False)[run], phrase + stop.to_numpy(zero_copy_only=False)[run]
+    order = np.lexsort((begin, row))
+    # rows are laid end to end with a gap, so that one running maximum serves them all
+    shift = row[order] * (end.max(initial=0) + 2)
+    begin, reach = begin[order] + shift, np.maximum.accumulate(end[order] + shift)
+    heads = np.flatnonzero(np.concatenate(([True], begin[1:] > reach[:-1]))[: len(begin)])
+    last = np.append(heads[1:], len(begin))[: len(heads)] - 1
+    offsets = np.searchsorted(row[order][heads], np.arange(len(found) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(
+        offsets, pa.StructArray.from_arrays([pa.array(begin[heads] - shift[heads]), pa.array(reach[last] - shift[last])], ["start", "stop"])
+    )
 
 
 def without_runs(text: str | None, runs: list[dict]) -> tuple[int, int, bytes]:
@@ -236,8 +248,7 @@ def find_repeats(texts: DataFrame, together: int = TOGETHER) -> DataFrame:
 
     @F.arrow_udf("array<struct<start: long, stop: long>>")
     def merged(found_runs: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-        return pa.array([maximal_runs(x) for x in found_runs.to_pylist()], kind)
+        return maximal_runs(found_runs)
 
     return runs.withColumn("runs", merged("runs")).checkpoint()
 

@@ -10,8 +10,10 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pagelake.llm import fingerprints, jaccard, language, links, mixing, pieces, pseudolikelihood, repeats, setsketch, toxicity
@@ -121,6 +123,19 @@ def test_repeats_match_a_byte_by_byte_search(documents, rows, nothing):
     assert repeats.keep_first_passages(documents).columns == documents.columns
 
 
+def test_runs_of_a_batch_are_joined_in_little_memory():
+    kind = pa.list_(pa.struct([("starts", pa.list_(pa.int64())), ("start", pa.int64()), ("stop", pa.int64())]))
+    some = [{"starts": [100, 0], "start": 0, "stop": 50}, {"starts": [40], "start": 10, "stop": 60}, {"starts": [7], "start": 300, "stop": 350}]
+    found = pa.array([[], some, None, some[:1]] * 5000, kind)
+    tracemalloc.start()
+    joined = repeats.maximal_runs(found.slice(1))
+    assert tracemalloc.get_traced_memory()[1] < 10 * found.nbytes
+    tracemalloc.stop()
+    one, other = [{"start": 0, "stop": 150}, {"start": 307, "stop": 357}], [{"start": 0, "stop": 50}, {"start": 100, "stop": 150}]
+    assert joined.to_pylist() == ([[], one, [], other] * 5000)[1:]
+    assert repeats.maximal_runs(found.slice(0, 1)).to_pylist() == [[]]
+
+
 def test_mix_reaches_every_target(documents, rows, nothing):
     mixed = mixing.mix(documents).collect()
     assert len(mixed) == len(rows)
